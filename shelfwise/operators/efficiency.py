@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import exact_ratio, feed_date, hundredths, month_start
+from shelfwise.functions.sqltext import STAR_CTES, cents, label, parsed, ratio
 from shelfwise.operators.pairs import SR, pair_day_state, with_regions
+from shelfwise.operators.replenishment import PAIR_STATE_SQL
 from shelfwise.sources.model import StarModel
 
 INEFFICIENT = "Inefficient - Overstocked & Slow"
@@ -264,3 +266,135 @@ def stock_movement(model: StarModel) -> DataFrame:
         (F.col("Inventory_Level") - prev_level).alias("Level_Change"),
         F.datediff(F.col("Date"), prev_day).alias("Days_Elapsed"),
     )
+
+
+_PAIRS_SQL = f"""{STAR_CTES},
+pairs AS (
+    SELECT f.Product_ID, {label("s.Store_ID", "s.Region")} AS sr, SUM(f.Units_Sold) AS sold,
+           SUM(f.Inventory_Level) AS lsum, COUNT(f.Inventory_Level) AS lcnt
+    FROM fact f JOIN store s ON f.Store_ID = s.Store_ID
+    GROUP BY 1, 2
+)"""
+
+# Units sold over average stock per product, all stores, no store join.
+INVENTORY_TURNOVER_SQL = f"""{STAR_CTES},
+g AS (
+    SELECT Product_ID, SUM(Units_Sold) AS sold, SUM(Inventory_Level) AS lsum, COUNT(Inventory_Level) AS lcnt
+    FROM fact GROUP BY Product_ID
+)
+SELECT Product_ID, {ratio("sold * lcnt", "lsum", 5)} AS Inventory_Turnover_Rate FROM g WHERE lcnt > 0"""
+
+# Average reported stock per logical store and product.
+AVG_INVENTORY_SQL = f"""{_PAIRS_SQL}
+SELECT sr AS Store_Region_ID, Product_ID, {ratio("lsum", "lcnt", 2)} AS Avg_Inventory_Level FROM pairs"""
+
+# Average stock over units sold per pair.
+INVENTORY_AGE_SQL = f"""{_PAIRS_SQL}
+SELECT sr AS Store_Region_ID, Product_ID, {ratio("lsum", "lcnt * sold", 4)} AS Inventory_Age_Ratio FROM pairs"""
+
+_AGE_RANKING_SQL = f"""{_PAIRS_SQL},
+ranked AS (
+    SELECT Product_ID, sr AS Store_Region_ID, sold::BIGINT AS Total_Sales,
+           {ratio("lsum", "lcnt", 4)} AS Avg_Stock, {ratio("lsum", "lcnt * sold", 4)} AS Inventory_Age_Ratio
+    FROM pairs WHERE sold > 0
+)"""
+
+# Ten selling pairs with the lowest age ratio.
+BEST_INVENTORY_AGE_SQL = f"""{_AGE_RANKING_SQL}
+SELECT * FROM ranked
+ORDER BY Inventory_Age_Ratio ASC NULLS FIRST, Product_ID ASC NULLS FIRST, Store_Region_ID ASC NULLS FIRST
+LIMIT 10"""
+
+# Ten selling pairs with the highest age ratio.
+WORST_INVENTORY_AGE_SQL = f"""{_AGE_RANKING_SQL}
+SELECT * FROM ranked
+ORDER BY Inventory_Age_Ratio DESC NULLS LAST, Product_ID ASC NULLS FIRST, Store_Region_ID ASC NULLS FIRST
+LIMIT 10"""
+
+# Each pair flagged against mean +- population deviation of the age ratios.
+PERFORMANCE_FLAGS_SQL = f"""{_PAIRS_SQL},
+scored AS (
+    SELECT Product_ID, sr AS Store_Region_ID, sold::BIGINT AS Total_Sales, {ratio("lsum", "lcnt", 4)} AS Avg_Stock,
+           CASE WHEN sold > 1 THEN {ratio("lsum", "lcnt * sold", 4)} END AS Inventory_Age_Ratio
+    FROM pairs
+),
+t AS (
+    SELECT SUM(round(Inventory_Age_Ratio * 10000)::HUGEINT) AS total,
+           SUM(round(Inventory_Age_Ratio * 10000)::HUGEINT * round(Inventory_Age_Ratio * 10000)::HUGEINT) AS squares,
+           COUNT(Inventory_Age_Ratio) AS n
+    FROM scored
+),
+stats AS (
+    SELECT CASE WHEN n > 0 THEN total::DOUBLE / n / 10000.0 END AS m,
+           CASE WHEN n > 0 THEN sqrt(greatest((squares * n - total * total)::DOUBLE, 0.0)) / n / 10000.0 END AS s,
+           {ratio("total", "n * 10000", 4)} AS Avg_Threshold
+    FROM t
+)
+SELECT Product_ID, Store_Region_ID, Total_Sales, Avg_Stock, Inventory_Age_Ratio, Avg_Threshold,
+       round(s, 4) AS Std_Dev,
+       CASE WHEN Inventory_Age_Ratio > m + s THEN 'Inefficient - Overstocked & Slow'
+            WHEN Inventory_Age_Ratio < m - s THEN 'Efficient - Fast-Moving'
+            ELSE 'Moderate' END AS Performance_Flag
+FROM scored, stats
+ORDER BY Inventory_Age_Ratio DESC NULLS LAST"""
+
+# Average stock over units sold per pair and calendar month.
+STOCK_TO_SALES_SQL = f"""{STAR_CTES},
+g AS (
+    SELECT {label("s.Store_ID", "s.Region")} AS sr, f.Product_ID,
+           date_trunc('month', {parsed("f.Date")})::DATE AS Month,
+           SUM(f.Units_Sold) AS sold, SUM(f.Inventory_Level) AS lsum, COUNT(f.Inventory_Level) AS lcnt
+    FROM fact f JOIN store s ON f.Store_ID = s.Store_ID
+    WHERE {parsed("f.Date")} IS NOT NULL
+    GROUP BY 1, 2, 3
+)
+SELECT sr AS Store_Region_ID, Product_ID, Month, {ratio("lsum", "lcnt * sold", 4)} AS Stock_To_Sales FROM g"""
+
+# Units sold as a percentage of units ordered per pair.
+SELL_THROUGH_SQL = f"""{STAR_CTES},
+g AS (
+    SELECT {label("s.Store_ID", "s.Region")} AS sr, f.Product_ID,
+           SUM(f.Units_Sold) AS sold, SUM(f.Units_Ordered) AS ordered
+    FROM fact f JOIN store s ON f.Store_ID = s.Store_ID
+    GROUP BY 1, 2
+)
+SELECT sr AS Store_Region_ID, Product_ID, sold::BIGINT AS Units_Sold_Total, ordered::BIGINT AS Units_Ordered_Total,
+       {ratio("sold * 100", "ordered", 2)} AS Sell_Through_Pct
+FROM g"""
+
+# Average stock over average daily sales per pair, parsed dates only.
+DAYS_SALES_IN_INVENTORY_SQL = f"""{PAIR_STATE_SQL}
+SELECT sr AS Store_Region_ID, Product_ID, {ratio("lsum * days", "lcnt * sold", 4)} AS Days_Sales_In_Inventory
+FROM st"""
+
+# Latest stock over average weekly sales per pair.
+WEEKS_ON_HAND_SQL = f"""{PAIR_STATE_SQL}
+SELECT sr AS Store_Region_ID, Product_ID, Latest_Stock, {ratio("Latest_Stock * days", "sold * 7", 4)} AS Weeks_On_Hand
+FROM st WHERE Latest_Stock IS NOT NULL"""
+
+# Unmet forecast demand as a percentage of forecast per pair.
+BACKORDER_RATE_SQL = f"""{STAR_CTES},
+g AS (
+    SELECT {label("s.Store_ID", "s.Region")} AS sr, f.Product_ID,
+           SUM(f.Demand_Forecast) AS fc, SUM(greatest(f.Demand_Forecast - f.Units_Sold, 0)) AS unmet
+    FROM fact f JOIN store s ON f.Store_ID = s.Store_ID
+    WHERE f.Demand_Forecast IS NOT NULL AND f.Units_Sold IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT sr AS Store_Region_ID, Product_ID, fc::DECIMAL(17,2) AS Forecast_Total, unmet::DECIMAL(17,2) AS Unmet_Total,
+       {ratio(cents("unmet") + " * 100", cents("fc"), 2)} AS Backorder_Rate_Pct
+FROM g"""
+
+# Day-to-day change in the highest daily level per pair.
+STOCK_MOVEMENT_SQL = f"""{STAR_CTES},
+g AS (
+    SELECT {label("s.Store_ID", "s.Region")} AS sr, f.Product_ID, {parsed("f.Date")} AS d,
+           MAX(f.Inventory_Level) AS lvl
+    FROM fact f JOIN store s ON f.Store_ID = s.Store_ID
+    WHERE {parsed("f.Date")} IS NOT NULL AND f.Inventory_Level IS NOT NULL
+    GROUP BY 1, 2, 3
+)
+SELECT sr AS Store_Region_ID, Product_ID, d AS Date, lvl AS Inventory_Level,
+       (lvl - lag(lvl) OVER w)::INTEGER AS Level_Change,
+       (d - lag(d) OVER w)::INTEGER AS Days_Elapsed
+FROM g WINDOW w AS (PARTITION BY sr, Product_ID ORDER BY d)"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.sqltext import STAR_CTES, label
 from shelfwise.operators.pairs import SR, with_regions
 from shelfwise.sources.model import StarModel
 
@@ -59,3 +60,39 @@ def mover_counts(model: StarModel, tiles: int = 5) -> DataFrame:
         bucket(1).alias("Fast_Movers"),
         (bucket(tiles - 1) + bucket(tiles)).alias("Slow_Movers"),
     )
+
+
+_STORE_PRODUCT_SALES_SQL = f"""{STAR_CTES},
+sales AS (
+    SELECT {label("s.Store_ID", "s.Region")} AS Store_Region_ID, f.Product_ID,
+           SUM(f.Units_Sold)::BIGINT AS Total_Sales
+    FROM fact f JOIN store s ON f.Store_ID = s.Store_ID
+    GROUP BY s.Store_ID, s.Region, f.Product_ID
+)"""
+
+# Top five products per logical store by units sold, ties kept.
+FAST_MOVERS_SQL = f"""{_STORE_PRODUCT_SALES_SQL}
+SELECT Store_Region_ID, Product_ID, Total_Sales FROM (
+    SELECT *, rank() OVER (PARTITION BY Store_Region_ID ORDER BY Total_Sales DESC NULLS LAST) AS rnk
+    FROM sales
+) WHERE rnk <= 5"""
+
+# Bottom five products per logical store by units sold, NULL first, ties kept.
+SLOW_MOVERS_SQL = f"""{_STORE_PRODUCT_SALES_SQL}
+SELECT Store_Region_ID, Product_ID, Total_Sales FROM (
+    SELECT *, rank() OVER (PARTITION BY Store_Region_ID ORDER BY Total_Sales ASC NULLS FIRST) AS rnk
+    FROM sales
+) WHERE rnk <= 5"""
+
+# Products in the top sales quintile and in the bottom two, per logical store.
+MOVER_COUNTS_SQL = f"""{STAR_CTES},
+pairs AS (
+    SELECT {label("s.Store_ID", "s.Region")} AS sr, f.Product_ID, SUM(f.Units_Sold) AS sold
+    FROM fact f JOIN store s ON f.Store_ID = s.Store_ID
+    GROUP BY 1, 2
+),
+tiers AS (SELECT sr, ntile(5) OVER (PARTITION BY sr ORDER BY sold DESC) AS tier FROM pairs)
+SELECT sr AS Store_Region_ID,
+       (COUNT(*) FILTER (WHERE tier = 1))::BIGINT AS Fast_Movers,
+       (COUNT(*) FILTER (WHERE tier >= 4))::BIGINT AS Slow_Movers
+FROM tiers GROUP BY sr"""

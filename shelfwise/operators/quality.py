@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import feed_date
+from shelfwise.functions.sqltext import STAR_CTES, parsed, same
 from shelfwise.sources.feed import FEED_SCHEMA
 from shelfwise.sources.model import StarModel
 
@@ -91,3 +92,49 @@ def repeated_snapshots(feed: DataFrame) -> DataFrame:
         )
         .where(F.col("n_rows") > 1)
     )
+
+
+# Dimension keys with more than one row.
+KEY_VIOLATIONS_SQL = f"""{STAR_CTES}
+SELECT 'store' AS Dimension, NULL::VARCHAR AS Date, Store_ID, NULL::VARCHAR AS Product_ID,
+       COUNT(*)::BIGINT AS Dimension_Rows
+FROM store GROUP BY Store_ID HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'product', NULL::VARCHAR, NULL::VARCHAR, Product_ID, COUNT(*)::BIGINT
+FROM product GROUP BY Product_ID HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'weather', Date, Store_ID, NULL::VARCHAR, COUNT(*)::BIGINT
+FROM weather GROUP BY Date, Store_ID HAVING COUNT(*) > 1"""
+
+# Feed rows set aside, with the sorted list of reasons.
+QUARANTINE_BAD_ROWS_SQL = f"""
+WITH tagged AS (
+    SELECT Date, Store_ID, Product_ID, received_at,
+           list_sort(list_filter([
+               CASE WHEN {parsed("Date")} IS NULL THEN 'bad_date' END,
+               CASE WHEN Store_ID IS NULL THEN 'missing_store' END,
+               CASE WHEN Product_ID IS NULL THEN 'missing_product' END,
+               CASE WHEN Inventory_Level < 0 THEN 'negative_stock' END,
+               CASE WHEN Units_Sold < 0 THEN 'negative_sales' END
+           ], lambda x: x IS NOT NULL)) AS reasons
+    FROM inventory_forecasting
+)
+SELECT * FROM tagged WHERE len(reasons) > 0"""
+
+# Snapshot keys received more than once, with the number of distinct versions.
+REPEATED_SNAPSHOTS_SQL = f"""
+WITH r AS (
+    SELECT Date, Store_ID, Product_ID, COUNT(*) AS n_rows, MIN(received_at) AS first_received,
+           MAX(received_at) AS last_received
+    FROM inventory_forecasting GROUP BY 1, 2, 3 HAVING COUNT(*) > 1
+),
+v AS (
+    SELECT Date, Store_ID, Product_ID, COUNT(*) AS n_versions FROM (
+        SELECT DISTINCT Date, Store_ID, Region, Product_ID, Category, Price, Inventory_Level, Units_Sold,
+               Units_Ordered, Demand_Forecast, Weather_Condition, Seasonality
+        FROM inventory_forecasting
+    ) GROUP BY 1, 2, 3
+)
+SELECT r.Date, r.Store_ID, r.Product_ID, r.n_rows::BIGINT AS n_rows, v.n_versions::BIGINT AS n_versions,
+       r.first_received, r.last_received
+FROM r JOIN v ON {same("r", "v", ["Date", "Store_ID", "Product_ID"])}"""

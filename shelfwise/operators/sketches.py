@@ -48,6 +48,14 @@ def approx_top_products(feed: DataFrame, share: float = 0.01) -> DataFrame:
     """
     per_product = feed.groupBy("Product_ID").agg(F.sum("Units_Sold").alias("Est_Units"))
     total = per_product.agg(F.sum("Est_Units")).scalar()
-    return per_product.where(
-        F.col("Product_ID").isNotNull() & (F.col("Est_Units") >= total * F.lit(share))
-    ).select("Product_ID", F.col("Est_Units").cast("long").alias("Est_Units"))
+    threshold = total.cast("decimal(20,0)") * F.lit(str(share)).cast("decimal(12,10)")
+    return per_product.where(F.col("Product_ID").isNotNull() & (F.col("Est_Units") >= threshold)).select(
+        "Product_ID", F.col("Est_Units").cast("long").alias("Est_Units")
+    )
+
+
+# Products selling at least one percent of all units, with exact totals.
+APPROX_TOP_PRODUCTS_SQL = """
+WITH t AS (SELECT SUM(Units_Sold) AS total FROM inventory_forecasting),
+p AS (SELECT Product_ID, SUM(Units_Sold) AS u FROM inventory_forecasting GROUP BY 1)
+SELECT Product_ID, u::BIGINT AS Est_Units FROM p, t WHERE Product_ID IS NOT NULL AND u >= total * 0.01"""

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.sqltext import STAR_CTES
 from shelfwise.operators.quality import split_bad_rows
 from shelfwise.operators.snapshots import upsert_latest_snapshots
 from shelfwise.sources.feed import FACT_SCHEMA, FEED_SCHEMA, conform
@@ -79,6 +80,38 @@ def quarantine(feed: DataFrame, path: str) -> DataFrame:
     return feed.sparkSession.read.parquet(f"{path}/quarantine")
 
 
+# Row counts of the four tables a load writes.
+LOAD_STAR_SCHEMA_SQL = f"""{STAR_CTES}
+SELECT 'store' AS table_name, COUNT(*)::BIGINT AS row_count FROM store
+UNION ALL SELECT 'product', COUNT(*)::BIGINT FROM product
+UNION ALL SELECT 'weather', COUNT(*)::BIGINT FROM weather
+UNION ALL SELECT 'inventory_fact', COUNT(*)::BIGINT FROM fact"""
+
+# The store table a load writes.
+LOAD_STORE_DIM_SQL = f"""{STAR_CTES}
+SELECT * FROM store"""
+
+# The product table a load writes.
+LOAD_PRODUCT_DIM_SQL = f"""{STAR_CTES}
+SELECT * FROM product"""
+
+# The weather table a load writes.
+LOAD_WEATHER_DIM_SQL = f"""{STAR_CTES}
+SELECT * FROM weather"""
+
+# The fact table a load writes (also the clustered fact's rows).
+LOAD_INVENTORY_FACT_SQL = f"""{STAR_CTES}
+SELECT * FROM fact"""
+
+# The fact table after the later delivery is appended.
+APPEND_FEED_INCREMENT_SQL = """
+SELECT Date, Store_ID, Product_ID, Inventory_Level, Units_Sold, Units_Ordered, Demand_Forecast
+FROM inventory_forecasting
+UNION ALL
+SELECT Date, Store_ID, Product_ID, Inventory_Level, Units_Sold, Units_Ordered, Demand_Forecast
+FROM feed_increment"""
+
+
 __all__ = [
     "TABLES",
     "append_delivery",

@@ -13,6 +13,40 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from shelfwise.operators import efficiency, movers, replenishment, revenue, seasonality
+from shelfwise.operators.efficiency import (
+    AVG_INVENTORY_SQL,
+    BEST_INVENTORY_AGE_SQL,
+    INVENTORY_AGE_SQL,
+    INVENTORY_TURNOVER_SQL,
+    PERFORMANCE_FLAGS_SQL,
+    WORST_INVENTORY_AGE_SQL,
+)
+from shelfwise.operators.movers import FAST_MOVERS_SQL, MOVER_COUNTS_SQL, SLOW_MOVERS_SQL
+from shelfwise.operators.replenishment import (
+    LOW_INVENTORY_SQL,
+    REORDER_POINTS_SQL,
+    STOCK_HEALTH_SQL,
+    STOCK_LEVELS_SQL,
+)
+from shelfwise.operators.revenue import (
+    DRILLDOWN_SQL,
+    INVENTORY_VALUATION_SQL,
+    KPI_SUMMARY_SQL,
+    REVENUE_BY_CATEGORY_SQL,
+    SALES_SHARE_BY_REGION_SQL,
+    SALES_SHARE_SQL,
+    STORE_DAILY_SALES_SQL,
+)
+from shelfwise.operators.seasonality import (
+    CATEGORY_DEMAND_BY_SEASON_SQL,
+    FORECAST_VS_ORDERS_SQL,
+    INVENTORY_BY_SEASON_SQL,
+    MONTHLY_SALES_SQL,
+    SALES_BY_WEATHER_SQL,
+    SALES_STOCK_TREND_SQL,
+    STORE_SALES_BY_WEATHER_SQL,
+    TOP_PRODUCT_BY_MONTH_SQL,
+)
 from shelfwise.plans.load import row_counts
 from shelfwise.sources.model import StarModel
 
@@ -95,3 +129,51 @@ def current_dashboard_folder(spark, root: str) -> str:
     if latest is None:
         raise FileNotFoundError(f"no dashboard refresh under {root}")
     return latest["folder"]
+
+
+def _count_sql(label: str, queries: dict[str, str]) -> str:
+    parts = [f"SELECT '{name}' AS {label}, (SELECT COUNT(*) FROM ({sql}))::BIGINT AS row_count" for name, sql in queries.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Rows each of the twenty analytics returns.
+RUN_INVENTORY_REPORT_SQL = _count_sql(
+    "query",
+    {
+        "fast_movers": FAST_MOVERS_SQL,
+        "slow_movers": SLOW_MOVERS_SQL,
+        "stock_levels": STOCK_LEVELS_SQL,
+        "reorder_points": REORDER_POINTS_SQL,
+        "low_inventory": LOW_INVENTORY_SQL,
+        "inventory_turnover": INVENTORY_TURNOVER_SQL,
+        "avg_inventory": AVG_INVENTORY_SQL,
+        "inventory_age": INVENTORY_AGE_SQL,
+        "best_inventory_age": BEST_INVENTORY_AGE_SQL,
+        "worst_inventory_age": WORST_INVENTORY_AGE_SQL,
+        "mover_counts": MOVER_COUNTS_SQL,
+        "performance_flags": PERFORMANCE_FLAGS_SQL,
+        "monthly_sales": MONTHLY_SALES_SQL,
+        "top_product_by_month": TOP_PRODUCT_BY_MONTH_SQL,
+        "sales_by_weather": SALES_BY_WEATHER_SQL,
+        "inventory_by_season": INVENTORY_BY_SEASON_SQL,
+        "store_sales_by_weather": STORE_SALES_BY_WEATHER_SQL,
+        "category_demand_by_season": CATEGORY_DEMAND_BY_SEASON_SQL,
+        "revenue_by_category": REVENUE_BY_CATEGORY_SQL,
+        "store_daily_sales": STORE_DAILY_SALES_SQL,
+    },
+)
+
+# Rows of each of the eight dashboard tables.
+DASHBOARD_REFRESH_SQL = _count_sql(
+    "table_name",
+    {
+        "inventory_valuation": INVENTORY_VALUATION_SQL,
+        "sales_stock_trend": SALES_STOCK_TREND_SQL,
+        "sales_share": SALES_SHARE_SQL,
+        "sales_share_by_region": SALES_SHARE_BY_REGION_SQL,
+        "forecast_vs_orders": FORECAST_VS_ORDERS_SQL,
+        "stock_health": STOCK_HEALTH_SQL,
+        "drilldown": DRILLDOWN_SQL,
+        "kpi_summary": KPI_SUMMARY_SQL,
+    },
+)
