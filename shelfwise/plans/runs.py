@@ -24,6 +24,7 @@ from shelfwise.operators import (
     snapshots,
 )
 from shelfwise.plans import load, report
+from shelfwise.streaming import feed_stream as streams
 from shelfwise.session import run_folder
 from shelfwise.sources.feed import (
     FACT_SCHEMA,
@@ -36,6 +37,8 @@ from shelfwise.sources.feed import (
     slices,
 )
 from shelfwise.sources.model import StarModel, normalize, read_model
+from shelfwise.operators.replenishment import REORDER_ALERTS_SQL
+from shelfwise.operators.snapshots import UPSERT_LATEST_SNAPSHOTS_SQL
 
 
 def model(spark: SparkSession, data_dir: str) -> StarModel:
@@ -331,3 +334,50 @@ def run_inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.refresh_dashboard(model(spark, data_dir), run_folder(spark, "dashboard_refresh"))
+
+
+# Reorder alerts over the merged snapshots of history and increment.
+CURRENT_REORDER_ALERTS_SQL = REORDER_ALERTS_SQL.replace(
+    "WITH feed AS (SELECT * FROM inventory_forecasting)",
+    f"WITH feed AS ({UPSERT_LATEST_SNAPSHOTS_SQL})",
+)
+
+
+# ------------------------------------------------------------ streams
+
+
+def _history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.feed_stream(spark, data_dir, "inventory_forecasting.parquet")
+
+
+def stream_feed_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream_feed_to_fact")
+    query = streams.stream_feed_to_fact(_history_stream(spark, data_dir), f"{root}/fact", f"{root}/checkpoint")
+    query.awaitTermination()
+    return streams.read_streamed_fact(spark, f"{root}/fact")
+
+
+def stream_store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream_store_daily_sales")
+    streams.stream_store_daily_sales(_history_stream(spark, data_dir), root).awaitTermination()
+    return streams.store_daily_sales_view(spark, root)
+
+
+def stream_low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream_low_stock_alerts")
+    streams.stream_low_stock_alerts(_history_stream(spark, data_dir), root).awaitTermination()
+    return streams.low_stock_alerts_view(spark, root)
+
+
+def stream_sales_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream_sales_by_weather")
+    streams.stream_sales_by_weather(_history_stream(spark, data_dir), root).awaitTermination()
+    return streams.sales_by_weather_view(spark, root)
+
+
+def stream_merge_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_folder(spark, "stream_merge_increment")
+    streams.start_snapshot_table(history(spark, data_dir), root)
+    delivery = streams.feed_stream(spark, data_dir, "feed_increment.parquet")
+    streams.stream_merge_increment(delivery, root).awaitTermination()
+    return streams.snapshot_table_view(spark, root)
