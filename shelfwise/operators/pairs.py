@@ -30,18 +30,6 @@ def with_regions(df: DataFrame, store: DataFrame) -> DataFrame:
     return df.join(store, on="Store_ID", how="inner").withColumn(SR, store_region_label())
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating NULL as equal to NULL (pair keys may be NULL)."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    joined = left.join(right, cond, how)
-    rest = [F.coalesce(left[k], right[k]).alias(k) if how != "inner" else left[k] for k in keys]
-    others = [left[c] for c in left.columns if c not in keys] + [right[c] for c in right.columns if c not in keys]
-    return joined.select(*rest, *others)
-
-
 def daily_pair_grain(fact: DataFrame) -> DataFrame:
     """Facts whose date parses, reduced to one row per (Store_ID, Product_ID, day).
 
@@ -62,39 +50,72 @@ def daily_pair_grain(fact: DataFrame) -> DataFrame:
     )
 
 
-def latest_of(day: Column, level: Column) -> Column:
-    """Aggregate giving struct(day, level) of the last day that has a level.
+_LEVEL_OFFSET = 2**31
+_DAY_SHIFT = 2**32
 
-    ``max`` of a struct orders by day first, then by level, so the highest
-    level wins a same-day tie; days without a level are skipped.
-    """
-    return F.max(F.when(level.isNotNull(), F.struct(day.alias("day"), level.alias("level"))))
 
+def latest_key(day: Column, level: Column) -> Column:
+    """(day, level) packed into one ``long`` that orders by day, then level.
 
-def pair_day_state(model: StarModel) -> DataFrame:
-    """Per pair (SR label, Product_ID), over facts whose date parses.
-
-    Columns: Latest_Date and Latest_Stock (level on the last day with a level,
-    highest level on that day), sold (units), forecast_c (forecast in
-    hundredths), days (distinct parsed dates), level_sum and levels.
+    ``unix_date(day) * 2^32 + (level + 2^31)``: the level part stays in
+    [0, 2^32), so comparing keys compares days first and levels second. A
+    plain ``max`` over this long is a hash aggregation, where ``max`` over a
+    struct would force a sort-based one. NULL when the level is NULL.
     """
-    daily = with_regions(daily_pair_grain(model.fact), model.store)
-    state = daily.groupBy(SR, "Product_ID").agg(
-        latest_of(F.col("day"), F.col("day_level_max")).alias("latest"),
-        F.sum("day_sold").alias("sold"),
-        F.sum("day_forecast_c").alias("forecast_c"),
-        F.countDistinct("day").alias("days"),
-        F.sum("day_level_sum").alias("level_sum"),
-        F.sum("day_levels").alias("levels"),
+    return F.when(
+        level.isNotNull(),
+        F.unix_date(day).cast("long") * _DAY_SHIFT + (level.cast("long") + _LEVEL_OFFSET),
     )
-    return state.select(
+
+
+def latest_day(key: Column) -> Column:
+    """The day packed in a ``latest_key``."""
+    return F.date_from_unix_date(F.floor(key / _DAY_SHIFT).cast("int"))
+
+
+def latest_level(key: Column) -> Column:
+    """The level packed in a ``latest_key``."""
+    return (F.pmod(key, F.lit(_DAY_SHIFT)) - _LEVEL_OFFSET).cast("int")
+
+
+def _state_columns(grouped: DataFrame) -> DataFrame:
+    return grouped.select(
         SR,
         "Product_ID",
-        F.col("latest.day").alias("Latest_Date"),
-        F.col("latest.level").alias("Latest_Stock"),
+        latest_day(F.col("latest")).alias("Latest_Date"),
+        latest_level(F.col("latest")).alias("Latest_Stock"),
         "sold",
         "forecast_c",
         "days",
         "level_sum",
         "levels",
     )
+
+
+def _state_aggregates(day_rows_are_unique: bool):
+    days = F.count(F.lit(1)) if day_rows_are_unique else F.countDistinct("day")
+    return [
+        F.max(latest_key(F.col("day"), F.col("day_level_max"))).alias("latest"),
+        F.sum("day_sold").alias("sold"),
+        F.sum("day_forecast_c").alias("forecast_c"),
+        days.alias("days"),
+        F.sum("day_level_sum").alias("level_sum"),
+        F.sum("day_levels").alias("levels"),
+    ]
+
+
+def pair_day_state(model: StarModel) -> DataFrame:
+    """Per pair (SR label, Product_ID), over facts whose date parses.
+
+    Columns: Latest_Date and Latest_Stock (level on the last day with a level,
+    highest level on that day), sold (units), forecast_c (forecast in
+    hundredths), days (distinct parsed dates), level_sum and levels.
+
+    Days are counted per label, not per store code: stores that share a
+    label (all stores without a region share the NULL label) count a day
+    once. So the region join happens on the daily rows, which are already
+    reduced to one per store, product and day.
+    """
+    daily = with_regions(daily_pair_grain(model.fact), model.store)
+    state = daily.groupBy(SR, "Product_ID").agg(*_state_aggregates(day_rows_are_unique=False))
+    return _state_columns(state)

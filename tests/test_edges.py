@@ -140,3 +140,32 @@ def test_csv_feed_is_typed(spark):
     feed = read_feed(spark, f"{folder}/feed.csv", fmt="csv")
     assert feed.schema == FEED_SCHEMA
     assert feed.select(F.col("Price").cast("string")).first()[0] == "12.50"
+
+
+SHARED_LABELS = """
+2023-01-10,A-B,C,P9,Toys,1.00,30,3,0,2.00,Sunny,Winter
+2023-01-11,A-B,C,P9,Toys,1.00,0,3,0,2.00,Sunny,Winter
+2023-01-11,A,B-C,P9,Toys,1.00,50,5,0,9.00,Sunny,Winter
+2023-01-12,A,B-C,P9,Toys,1.00,4,1,0,9.00,Sunny,Winter
+2023-01-12,A,B-C,P9,Toys,1.00,7,1,0,9.00,Sunny,Winter
+2023-01-10,S1,NULL,P1,Toys,1.00,10,1,0,1.00,Sunny,Winter
+2023-01-10,S2,NULL,P1,Toys,1.00,20,2,0,1.00,Sunny,Winter
+2023-01-11,S2,NULL,P1,Toys,1.00,5,2,0,1.00,Sunny,Winter
+2023-01-10,S3,East,P1,Toys,1.00,1,9,0,1.00,Sunny,Winter
+"""
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["latest_stock", "overstock", "reorder_alerts", "days_sales_in_inventory", "weeks_on_hand", "stock_health"],
+)
+def test_day_based_reports_merge_days_of_shared_labels(spark, name):
+    from shelfwise.operators import efficiency as eff
+    from shelfwise.operators import replenishment as rep
+    from shelfwise.plans import runs
+
+    from .sqlcheck import compare
+
+    folder = write_tables(spark, feed_rows(SHARED_LABELS))
+    sql = getattr(rep, f"{name.upper()}_SQL", None) or getattr(eff, f"{name.upper()}_SQL")
+    assert not compare(getattr(runs, name)(spark, folder), sql, folder)
