@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import exact_ratio, feed_date, hundredths, month_start
 from shelfwise.functions.sqltext import STAR_CTES, cents, label, parsed, ratio
-from shelfwise.operators.pairs import SR, pair_day_state, with_regions
+from shelfwise.operators.pairs import SR, by_pair, pair_day_state, with_regions
 from shelfwise.operators.replenishment import PAIR_STATE_SQL
 from shelfwise.sources.model import StarModel
 
@@ -251,7 +251,7 @@ def stock_movement(model: StarModel) -> DataFrame:
         .agg(F.max("Inventory_Level").alias("level"))
     )
     per_pair = (
-        with_regions(per_store, model.store)
+        by_pair(with_regions(per_store, model.store))
         .groupBy(SR, "Product_ID", "Date")
         .agg(F.max("level").alias("Inventory_Level"))
     )

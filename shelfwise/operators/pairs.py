@@ -13,7 +13,7 @@ adaptive execution turns into a broadcast once it has measured it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import feed_date, hundredths, store_region_label
@@ -30,6 +30,18 @@ def with_regions(df: DataFrame, store: DataFrame) -> DataFrame:
     return df.join(store, on="Store_ID", how="inner").withColumn(SR, store_region_label())
 
 
+def by_pair(daily: DataFrame) -> DataFrame:
+    """Daily rows hash-partitioned on the pair (SR label, Product_ID).
+
+    The per-pair steps that follow (a distinct count of days, a per-day
+    merge, a window over days) all need rows of one pair together, and this
+    one shuffle satisfies every one of them. Daily rows are already one per
+    store, product and day, so no map-side combine is lost, and a pair holds
+    at most one row per store code and day, however large its store.
+    """
+    return daily.repartition(SR, "Product_ID")
+
+
 def daily_pair_grain(fact: DataFrame) -> DataFrame:
     """Facts whose date parses, reduced to one row per (Store_ID, Product_ID, day).
 
@@ -104,6 +116,18 @@ def _state_aggregates(day_rows_are_unique: bool):
     ]
 
 
+def label_sharing(store: DataFrame) -> DataFrame:
+    """Each store-dimension row's (Store_ID, SR label) and how many rows carry that label.
+
+    A label carried by one row belongs to one store code alone; a label
+    carried by several (every store without a region shares the NULL label,
+    and a repeated dimension row repeats its label) must merge their days.
+    The store dimension grows with stores, not days, so this window is small.
+    """
+    labelled = store.where(F.col("Store_ID").isNotNull()).select("Store_ID", store_region_label().alias(SR))
+    return labelled.withColumn("label_rows", F.count(F.lit(1)).over(Window.partitionBy(SR)))
+
+
 def pair_day_state(model: StarModel) -> DataFrame:
     """Per pair (SR label, Product_ID), over facts whose date parses.
 
@@ -113,9 +137,24 @@ def pair_day_state(model: StarModel) -> DataFrame:
 
     Days are counted per label, not per store code: stores that share a
     label (all stores without a region share the NULL label) count a day
-    once. So the region join happens on the daily rows, which are already
-    reduced to one per store, product and day.
+    once. A label of one store code gets that code's per-product state,
+    aggregated before the region join, so only finished pair rows fan out to
+    the regions of their store. Only labels shared by several dimension rows
+    join on the daily rows and merge days per label.
     """
-    daily = with_regions(daily_pair_grain(model.fact), model.store)
-    state = daily.groupBy(SR, "Product_ID").agg(*_state_aggregates(day_rows_are_unique=False))
-    return _state_columns(state)
+    daily = daily_pair_grain(model.fact)
+    labels = label_sharing(model.store)
+    alone = labels.where(F.col("label_rows") == 1).select("Store_ID", SR)
+    shared = labels.where(F.col("label_rows") > 1).select("Store_ID", SR)
+    per_code = (
+        daily.groupBy("Store_ID", "Product_ID")
+        .agg(*_state_aggregates(day_rows_are_unique=True))
+        .join(alone, "Store_ID")
+        .drop("Store_ID")
+    )
+    per_label = (
+        by_pair(daily.join(shared, "Store_ID"))
+        .groupBy(SR, "Product_ID")
+        .agg(*_state_aggregates(day_rows_are_unique=False))
+    )
+    return _state_columns(per_code.unionByName(per_label))
