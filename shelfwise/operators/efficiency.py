@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import exact_ratio, feed_date, hundredths, month_start
 from shelfwise.functions.sqltext import STAR_CTES, cents, label, parsed, ratio
-from shelfwise.operators.pairs import SR, by_pair, pair_day_state, with_regions
+from shelfwise.operators.pairs import SR, by_pair, label_sharing, pair_day_state, with_regions
 from shelfwise.operators.replenishment import PAIR_STATE_SQL
 from shelfwise.sources.model import StarModel
 
@@ -238,34 +238,46 @@ def backorder_rate(model: StarModel) -> DataFrame:
     )
 
 
+def _moves(days: DataFrame, key: str) -> DataFrame:
+    """Change in level and days elapsed since the previous day, per (key, Product_ID)."""
+    w = Window.partitionBy(key, "Product_ID").orderBy("Date")
+    return days.select(
+        key,
+        "Product_ID",
+        "Date",
+        "Inventory_Level",
+        (F.col("Inventory_Level") - F.lag("Inventory_Level").over(w)).alias("Level_Change"),
+        F.datediff(F.col("Date"), F.lag("Date").over(w)).alias("Days_Elapsed"),
+    )
+
+
 def stock_movement(model: StarModel) -> DataFrame:
     """Day-to-day change in stock per pair, with days elapsed since the previous report.
 
     One row per pair and parsed date, holding the highest level of that day.
-    The window runs per pair over at most one row per calendar day.
+    A label of one store code takes that code's movements, computed before
+    the region join, so the window sorts each store's days once however many
+    regions the store reports under. Labels shared by several dimension rows
+    merge their days per label first. Either window runs per pair over at
+    most one row per calendar day.
     """
     day = feed_date("Date")
     per_store = (
         model.fact.where(day.isNotNull() & F.col("Inventory_Level").isNotNull())
         .groupBy("Store_ID", "Product_ID", day.alias("Date"))
-        .agg(F.max("Inventory_Level").alias("level"))
+        .agg(F.max("Inventory_Level").alias("Inventory_Level"))
     )
-    per_pair = (
-        by_pair(with_regions(per_store, model.store))
+    labels = label_sharing(model.store)
+    alone = labels.where(F.col("label_rows") == 1).select("Store_ID", SR)
+    shared = labels.where(F.col("label_rows") > 1).select("Store_ID", SR)
+    per_code = _moves(per_store, "Store_ID").join(alone, "Store_ID").drop("Store_ID")
+    per_label_days = (
+        by_pair(per_store.join(shared, "Store_ID"))
         .groupBy(SR, "Product_ID", "Date")
-        .agg(F.max("level").alias("Inventory_Level"))
-    )
-    w = Window.partitionBy(SR, "Product_ID").orderBy("Date")
-    prev_level = F.lag("Inventory_Level").over(w)
-    prev_day = F.lag("Date").over(w)
-    return per_pair.select(
-        SR,
-        "Product_ID",
-        "Date",
-        "Inventory_Level",
-        (F.col("Inventory_Level") - prev_level).alias("Level_Change"),
-        F.datediff(F.col("Date"), prev_day).alias("Days_Elapsed"),
+        .agg(F.max("Inventory_Level").alias("Inventory_Level"))
     )
+    columns = [SR, "Product_ID", "Date", "Inventory_Level", "Level_Change", "Days_Elapsed"]
+    return per_code.select(*columns).unionByName(_moves(per_label_days, SR).select(*columns))
 
 
 _PAIRS_SQL = f"""{STAR_CTES},
