@@ -50,11 +50,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     anchors = stored(source.mapInArrow(per_document(_anchors(window), _ANCHOR), _ddl(_ANCHOR)), "passage-anchors")
     shared = stored(_in_several(anchors, "anchor").select("anchor"), "shared-anchors")
-    near = anchors.join(shared, "anchor", "left_semi").groupBy("key").agg(F.collect_set("at").alias("anchors"))
+    near = stored(anchors.join(shared, "anchor", "left_semi").groupBy("key").agg(F.collect_set("at").alias("anchors")), "documents-to-compare")
 
     runs = stored(source.join(near, "key").select("doc", "key", "text", "anchors").mapInArrow(per_document(_runs(window), _RUN), _ddl(_RUN)), "passage-runs")
     repeated = stored(_in_several(runs, "run", "check"), "repeated-runs")
-    cuts = runs.join(repeated, ["run", "check"]).where("doc > first").groupBy("key").agg(F.collect_set("at").alias("cuts"))
+    cuts = stored(runs.join(repeated, ["run", "check"]).where("doc > first").groupBy("key").agg(F.collect_set("at").alias("cuts")), "passages-to-cut")
 
     rows = docs.select(F.struct("*").alias("row"), text_key().alias("key")).join(cuts, "key", "left").select("row", "cuts")
     schema = T.StructType([*rows.select("row").schema, T.StructField("text", T.BinaryType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
