@@ -36,7 +36,7 @@ CROWDED = 1 << 17
 BLOCK = 2_000_000
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Classes of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
     ``docs`` needs ``doc_id`` and ``text``. A document's set holds its distinct
@@ -71,6 +71,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, percent: int = 85) -> Dat
     )
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each class of ``near_duplicates``: the one with the smallest ``doc_id``, with all its columns.
+
+    Of rows that repeat both id and text, one stays. Documents without words
+    all stay, since they are linked with nothing.
+    """
+    kept = near_duplicates(docs, shingle, percent).where("row_key = class_key").select("row_key").distinct()
+    rows = docs.select(F.struct("*").alias("row"), text_key().alias("row_key"))
+    return rows.join(stored(kept, "kept-documents"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+
+
 def _shingles(text: bytes | None, size: int) -> np.ndarray:
     """Hashes of a text's shingles; several of one shingle are still there."""
     words = text.lower().split() if text else []

@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import mark_benchmark_passages
+from shelfwise.llm.hilbert_shards import assign_shards
 from shelfwise.llm.jaccard_join import near_duplicates
 from shelfwise.llm.language_id import LanguageModel, fit_languages, identify
+from shelfwise.llm.license_scan import find_licenses, notices
 from shelfwise.llm.packing import pack
+from shelfwise.llm.quality_votes import judge_quality
 from shelfwise.llm.substring_dedup import drop_repeated_passages
 from shelfwise.llm.token_counts import count_tokens, read_vocabulary
 
@@ -41,7 +44,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of each document, named by its smallest id."""
-    return near_duplicates(_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+    return near_duplicates(_table(spark, data_dir, "documents"), shingle=4, percent=85).select("doc_id", "n_shingles", "component_id")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +85,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each document under a unigram vocabulary."""
     return count_tokens(_table(spark, data_dir, "documents"), read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], COUNTING_VOCABULARY)))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts that tell of poor text, and whether each document is kept."""
+    judged = judge_quality(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of each document; shards have nearly equal bytes."""
+    placed = assign_shards(_table(spark, data_dir, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices found in the documents."""
+    return find_licenses(_table(spark, data_dir, "documents"), notices(spark))
