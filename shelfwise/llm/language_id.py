@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.storage import stored
@@ -39,7 +39,7 @@ class LanguageModel:
     gram_scores: np.ndarray
 
 
-def fit_languages(labelled: DataFrame, texts_per_language: int = 20_000, words: int = 200_000, grams: int = 200_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, texts_per_language: int = 5_000, words: int = 200_000, grams: int = 200_000) -> LanguageModel:
     """Learn a model from ``text`` and ``lang`` of the labelled documents.
 
     Rows with a null in either are left out. Of a language with more than
@@ -52,10 +52,11 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 20_000, words:
     chosen = labelled.join(rates, "lang").where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) < F.col("rate") * (1 << 30))
     texts = chosen.select("lang", "text").dropDuplicates()
     counts = stored(texts.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
-    padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    pieces = counts.select("lang", "n", F.explode(F.flatten(F.array(*(_grams_of(padded, size) for size in GRAMS)))).alias("word"))
     languages = sorted(r[0] for r in rates.select("lang").collect())
-    return LanguageModel(languages, *_scores(counts, languages, words), *_scores(pieces.groupBy("lang", "word").agg(F.sum("n").alias("n")), languages, grams))
+    known = _most_frequent(counts, words)
+    padded = F.concat(F.lit(" "), "word", F.lit(" "))
+    pieces = known.select(F.explode("by").alias("lang", "n"), "word").select("lang", "n", F.explode(F.flatten(F.array(*(_grams_of(padded, size) for size in GRAMS)))).alias("word"))
+    return LanguageModel(languages, *_scores(known, languages), *_scores(_most_frequent(pieces, grams), languages))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -72,7 +73,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return made.select(*(F.col("row").getField(c).alias(c) for c in docs.columns if c not in added), *added)
 
 
-def _grams_of(word, size: int):
+def _grams_of(word: Column, size: int) -> Column:
     starts = F.sequence(F.lit(1), F.length(word) - size + 1)
     return F.when(F.length(word) >= size, F.transform(starts, lambda i: F.substr(word, i, F.lit(size)))).otherwise(F.array().cast("array<string>"))
 
@@ -83,17 +84,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
             counts.setdefault(lang, Counter()).update(_WORD.findall(text.lower()))
         rows = [(lang, word, n) for lang, own in counts.items() for word, n in own.items()]
-        yield pa.table({"lang": pa.array([r[0] for r in rows], pa.string()), "word": pa.array([r[1] for r in rows], pa.string()), "n": pa.array([r[2] for r in rows], pa.int64())}).combine_chunks().to_batches()[0] if rows else pa.record_batch({"lang": pa.array([], pa.string()), "word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
+        langs, words, n = zip(*rows, strict=True) if rows else ((), (), ())
+        yield pa.record_batch([pa.array(langs, pa.string()), pa.array(words, pa.string()), pa.array(n, pa.int64())], names=["lang", "word", "n"])
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The most frequent entries with their counts by language."""
+    sums = counts.groupBy("word", "lang").agg(F.sum("n").alias("n"))
+    each = sums.groupBy("word").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
+    return stored(each.orderBy(F.desc("total"), "word").limit(limit), "frequent-entries")
 
 
-def _scores(counts: DataFrame, languages: list[str], limit: int) -> tuple[dict[str, int], np.ndarray]:
-    """The most frequent entries, and the logarithm of each one's smoothed frequency by language."""
-    totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    each = counts.groupBy("word").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-    rows = each.orderBy(F.desc("total"), "word").limit(limit).collect()
-    found = np.array([[r.by.get(lang, 0) for lang in languages] for r in rows], np.float64).reshape(len(rows), len(languages))
-    size = np.array([totals.get(lang, 0) for lang in languages], np.float64)
-    return {r.word: i for i, r in enumerate(rows)}, np.log((found + 0.5) / (size + 0.5 * len(rows) + 1))
+def _scores(entries: DataFrame, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
+    """The number of each entry, and the logarithms of its smoothed frequency in each language."""
+    rows = entries.select("word", *(F.coalesce(F.element_at("by", F.lit(lang)), F.lit(0)) for lang in languages)).collect()
+    found = np.array([r[1:] for r in rows], np.float64).reshape(len(rows), len(languages))
+    return {r.word: i for i, r in enumerate(rows)}, np.log((found + 0.5) / (found.sum(axis=0) + 0.5 * len(rows) + 1))
 
 
 class _Scorer(dict):
