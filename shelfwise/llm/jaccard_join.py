@@ -2,8 +2,10 @@
 
 One minus the Jaccard similarity of two shingle sets is a metric. Unrelated
 texts all lie at distance one from each other, where no pivot tells them
-apart, so the space is first cut into *regions*: documents that can reach each
-other through a rare shingle both must hold to be linked. Inside a region
+apart, so the space is first cut into *regions*. In one order of all shingles,
+two linked documents share one of the first few of each. With the rarest first,
+a document without a near duplicate has only shingles of its own there, and is
+done. The others form regions through the shingles they share. Inside a region
 distances differ, and pivots work:
 
 1. The region's most central document is its pivot. Every document within the
@@ -30,8 +32,8 @@ from shelfwise.llm.components import components
 from shelfwise.llm.storage import stored
 from shelfwise.llm.words import run_hashes, text_key, word_hashes
 
-#: Shingles that the order of all shingles puts last as they are the most frequent. Any choice gives the same links.
-CROWDED = 1 << 17
+#: Part of all shingles, chosen by hash, whose frequencies are counted. Any part gives the same links.
+COUNTED = 0.3
 #: Shingles of one block of a region that a task holds in memory.
 BLOCK = 2_000_000
 
@@ -51,11 +53,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     document that stands for its class.
     """
     source = docs.select("doc_id", text_key().alias("row_key"), F.col("text").cast("binary").alias("text"))
-    sets = stored(source.mapInArrow(_signatures(shingle, percent, _crowded(source, shingle)), "doc_id long, row_key long, n_shingles long, fingerprint binary, prefix array<long>"), "shingle-signatures")
+    sets = stored(source.mapInArrow(_signatures(shingle, percent), "doc_id long, row_key long, n_shingles long, fingerprint binary, first array<long>"), "shingle-signatures")
 
     filled = sets.where("n_shingles > 0")
-    nodes = filled.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("head"), F.first("prefix").alias("prefix"))
-    nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "doc_id", F.col("head.row_key").alias("row_key"), "prefix"), "shingle-sets")
+    nodes = filled.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("head"), F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"))
+    nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "doc_id", F.col("head.row_key").alias("row_key"), "n_shingles", "first"), "shingle-sets")
 
     links = _links(source, nodes, shingle, percent)
     classes = nodes.select("node", "fingerprint", "doc_id", "row_key").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -90,58 +92,43 @@ def _shingles(text: bytes | None, size: int) -> np.ndarray:
     return run_hashes(word_hashes(words), size)
 
 
-def _crowded(source: DataFrame, size: int) -> np.ndarray:
-    """The shingles that most documents hold, sorted; at most ``CROWDED``.
+def _signatures(size: int, percent: int):
+    """Size and fingerprint of each document's set, and the shingles that may be among the first in order.
 
-    Each task names those that are frequent among the documents it has just
-    read, which holds for every shingle that is frequent among all documents.
-    """
-
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(held), return_counts=True)
-            often = times >= max(3, len(held) / 500)
-            return pa.record_batch([pa.array(found[often].view(np.int64)), pa.array(times[often])], names=["shingle", "docs"])
-
-        held, total = [], 0
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                held.append(np.unique(_shingles(text, size)))
-                total += len(held[-1])
-                if total >= BLOCK:
-                    yield counted()
-                    held, total = [], 0
-        if held:
-            yield counted()
-
-    most = source.select("text").mapInArrow(frequent, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
-    rows = most.orderBy(F.desc("docs"), "shingle").limit(CROWDED).select("shingle").toPandas()
-    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
-
-
-def _signatures(size: int, percent: int, crowded: np.ndarray):
-    """Size, fingerprint and prefix of each document's set.
-
-    In one order of all shingles, two sets that are similar enough share an
-    element among the first ``n - ceil(n * percent / 100) + 1`` of each.
+    The order has the counted shingles first, by frequency, then the others by
+    hash. So these are all counted ones, and as many more as a prefix lacks.
     """
+    counted = np.uint64(COUNTED * 2**64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, prefixes = [], [], []
+            sizes, prints, firsts = [], [], []
             for text in batch.column("text").to_pylist():
                 found = np.unique(_shingles(text, size))
                 n = len(found)
-                last = _holds(crowded, found)
-                ordered = np.concatenate((found[~last], found[last]))
                 sizes.append(n)
                 prints.append(xxhash.xxh3_128_digest(found.tobytes()) if n else None)
-                prefixes.append(ordered[: n + (-percent * n // 100) + 1].view(np.int64) if n else [])
-            yield pa.record_batch([batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))], names=["doc_id", "row_key", "n_shingles", "fingerprint", "prefix"])
+                firsts.append(found[: max(np.searchsorted(found, counted), n + (-percent * n // 100) + 1)].view(np.int64) if n else [])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))], names=["doc_id", "row_key", "n_shingles", "fingerprint", "first"])
 
     return run
 
 
+def _shared_prefixes(nodes: DataFrame, percent: int) -> DataFrame:
+    """For each node the shingles of its prefix that other nodes hold, and how much it shares with others (``share``).
+
+    Two sets that are similar enough share an element among the first
+    ``n - ceil(n * percent / 100) + 1`` of each.
+    """
+    first = nodes.select("node", "n_shingles", F.size("first").alias("n_first"), F.explode("first").alias("shingle"))
+    common = stored(first.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "common-shingles")
+    met = first.join(common, "shingle").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("n_first").alias("n_first"), F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("met"))
+    prefix = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    own = F.col("n_first") - F.size("met")
+    met = met.select("node", (F.size("met") / F.col("n_first")).alias("share"), F.slice("met.shingle", F.lit(1), F.greatest(prefix - own, F.lit(0)).cast("int")).alias("shingles"))
+    return stored(met.where("size(shingles) > 0"), "shared-prefixes")
+
+
 def _holds(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which of ``values`` are in the sorted array ``ordered``."""
     if not len(ordered):
@@ -152,13 +139,12 @@ def _holds(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _links(source: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Enough links between nodes to give the classes that all links would."""
     reach = 1 - percent / 100
-    rare = nodes.select("node", F.size("prefix").alias("n_prefix"), F.explode("prefix").alias("shingle"))
+    prefixes = _shared_prefixes(nodes, percent)
+    rare = prefixes.select("node", F.explode("shingles").alias("shingle"))
     hubs = stored(rare.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other").drop("other"), "shared-shingles")
-    met = stored(rare.join(hubs, "shingle").groupBy("node", "hub").agg(F.count("*").alias("n"), F.first("n_prefix").alias("n_prefix")), "shared-prefixes")
-    regions = components(met.select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    central = met.groupBy("node").agg((F.sum("n") / F.first("n_prefix")).alias("share"))
+    regions = components(rare.join(hubs, "shingle").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
-    wanted = nodes.select("node", "row_key").join(regions.withColumnRenamed("component", "region"), "node").join(central, "node")
+    wanted = nodes.select("node", "row_key").join(regions.withColumnRenamed("component", "region"), "node").join(prefixes.select("node", "share"), "node")
     members = stored(source.join(wanted, "row_key").select("region", "node", "share", "text").mapInArrow(_sets(size), "region long, node long, share double, shingles binary"), "region-members")
     pivots = stored(members.groupBy("region").agg(F.max_by(F.struct("node", "shingles"), F.struct("share", "node")).alias("pivot")), "region-pivots")
     placed = members.join(pivots, "region").select("region", "node", "shingles", F.col("pivot.node").alias("pivot"), F.col("pivot.shingles").alias("pivot_shingles"))
