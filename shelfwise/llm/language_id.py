@@ -48,11 +48,12 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 5_000, words: i
     ``words`` and ``grams``, which bounds its size.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    rates = labelled.groupBy("lang").agg(F.least(F.lit(1.0), texts_per_language / F.count("*")).alias("rate"))
-    chosen = labelled.join(rates, "lang").where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) < F.col("rate") * (1 << 30))
+    rows = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    rate = F.coalesce(*(F.when(F.col("lang") == lang, min(1.0, texts_per_language / n)) for lang, n in rows.items()), F.lit(0.0))
+    chosen = labelled.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) < rate * (1 << 30))
     texts = chosen.select("lang", "text").dropDuplicates()
     counts = stored(texts.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
-    languages = sorted(r[0] for r in rates.select("lang").collect())
+    languages = sorted(rows)
     known = _most_frequent(counts, words)
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
     pieces = known.select(F.explode("by").alias("lang", "n"), "word").select("lang", "n", F.explode(F.flatten(F.array(*(_grams_of(padded, size) for size in GRAMS)))).alias("word"))
