@@ -9,21 +9,21 @@ from shelfwise.functions.dates import (
     week_start,
 )
 from shelfwise.functions.measures import (
+    exact_product,
     exact_ratio,
     hundredths,
-    round_half_away,
     store_region_label,
 )
 
 __all__ = [
     "DATE_SHAPE",
+    "exact_product",
     "exact_ratio",
     "feed_date",
     "hundredths",
     "month_name",
     "month_number",
     "month_start",
-    "round_half_away",
     "store_region_label",
     "week_start",
 ]

@@ -14,6 +14,9 @@ the double nearest to the exact decimal answer.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,16 +42,16 @@ def exact_ratio(num: str | Column, den: str | Column, places: int) -> Column:
     return F.when(d != 0, signed.cast("double") / F.lit(float(scale)))
 
 
+def exact_product(*factors: str | Column) -> Column:
+    """The product of integer columns, too wide to overflow however large their sums grow."""
+    return reduce(operator.mul, (_as_col(x).cast(_WIDE) for x in factors))
+
+
 def hundredths(x: str | Column) -> Column:
     """A ``decimal(p,2)`` amount as an exact integer count of hundredths."""
     return (_as_col(x) * 100).cast(_WIDE)
 
 
-def round_half_away(x: str | Column, places: int) -> Column:
-    """Round a decimal column half away from zero (Spark's ``round`` on decimals)."""
-    return F.round(_as_col(x), places)
-
-
 def store_region_label(store: str | Column = "Store_ID", region: str | Column = "Region") -> Column:
     """The logical-store label ``Store_ID-Region``; NULL when either part is NULL.
 

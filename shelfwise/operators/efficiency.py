@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import exact_ratio, feed_date, hundredths, month_start
+from shelfwise.functions import exact_product, exact_ratio, feed_date, hundredths, month_start
 from shelfwise.functions.sqltext import STAR_CTES, cents, label, parsed, ratio
-from shelfwise.operators.pairs import SR, by_pair, label_sharing, pair_day_state, with_regions
+from shelfwise.operators.pairs import SR, label_sharing, pair_day_state, with_regions
 from shelfwise.operators.replenishment import PAIR_STATE_SQL
 from shelfwise.sources.model import StarModel
 
@@ -41,7 +41,7 @@ def _pair_sales_stock(model: StarModel) -> DataFrame:
 
 def _age_ratio():
     """Average stock over units sold, 4 places; NULL at zero sales or no level."""
-    return exact_ratio("level_sum", F.col("levels") * F.col("sold"), 4)
+    return exact_ratio("level_sum", exact_product("levels", "sold"), 4)
 
 
 def inventory_turnover(model: StarModel) -> DataFrame:
@@ -57,7 +57,7 @@ def inventory_turnover(model: StarModel) -> DataFrame:
     )
     return per_product.where(F.col("levels") > 0).select(
         "Product_ID",
-        exact_ratio(F.col("sold") * F.col("levels"), "level_sum", 5).alias("Inventory_Turnover_Rate"),
+        exact_ratio(exact_product("sold", "levels"), "level_sum", 5).alias("Inventory_Turnover_Rate"),
     )
 
 
@@ -111,7 +111,7 @@ def performance_flags(model: StarModel, n_sigma: int = 1) -> DataFrame:
     The statistics are one row, computed once as a scalar subquery.
     """
     pairs = _pair_sales_stock(model)
-    ratio = F.when(F.col("sold") > 1, _age_ratio())
+    ratio = F.when(F.col("sold") != 1, _age_ratio())
     scored = pairs.select(
         "Product_ID",
         SR,
@@ -202,7 +202,7 @@ def sell_through(model: StarModel) -> DataFrame:
 def days_sales_in_inventory(model: StarModel) -> DataFrame:
     """Average stock over average daily sales per pair, 4 places (parsed dates only)."""
     state = pair_day_state(model)
-    dsi = exact_ratio(F.col("level_sum") * F.col("days"), F.col("levels") * F.col("sold"), 4)
+    dsi = exact_ratio(exact_product("level_sum", "days"), exact_product("levels", "sold"), 4)
     return state.select(SR, "Product_ID", dsi.alias("Days_Sales_In_Inventory"))
 
 
@@ -272,7 +272,7 @@ def stock_movement(model: StarModel) -> DataFrame:
     shared = labels.where(F.col("label_rows") > 1).select("Store_ID", SR)
     per_code = _moves(per_store, "Store_ID").join(alone, "Store_ID").drop("Store_ID")
     per_label_days = (
-        by_pair(per_store.join(shared, "Store_ID"))
+        per_store.join(shared, "Store_ID")
         .groupBy(SR, "Product_ID", "Date")
         .agg(F.max("Inventory_Level").alias("Inventory_Level"))
     )
@@ -327,7 +327,7 @@ LIMIT 10"""
 PERFORMANCE_FLAGS_SQL = f"""{_PAIRS_SQL},
 scored AS (
     SELECT Product_ID, sr AS Store_Region_ID, sold::BIGINT AS Total_Sales, {ratio("lsum", "lcnt", 4)} AS Avg_Stock,
-           CASE WHEN sold > 1 THEN {ratio("lsum", "lcnt * sold", 4)} END AS Inventory_Age_Ratio
+           CASE WHEN sold <> 1 THEN {ratio("lsum", "lcnt * sold", 4)} END AS Inventory_Age_Ratio
     FROM pairs
 ),
 t AS (

@@ -13,7 +13,7 @@ adaptive execution turns into a broadcast once it has measured it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import feed_date, hundredths, store_region_label
@@ -30,18 +30,6 @@ def with_regions(df: DataFrame, store: DataFrame) -> DataFrame:
     return df.join(store, on="Store_ID", how="inner").withColumn(SR, store_region_label())
 
 
-def by_pair(daily: DataFrame) -> DataFrame:
-    """Daily rows hash-partitioned on the pair (SR label, Product_ID).
-
-    The per-pair steps that follow (a distinct count of days, a per-day
-    merge, a window over days) all need rows of one pair together, and this
-    one shuffle satisfies every one of them. Daily rows are already one per
-    store, product and day, so no map-side combine is lost, and a pair holds
-    at most one row per store code and day, however large its store.
-    """
-    return daily.repartition(SR, "Product_ID")
-
-
 def daily_pair_grain(fact: DataFrame) -> DataFrame:
     """Facts whose date parses, reduced to one row per (Store_ID, Product_ID, day).
 
@@ -104,13 +92,13 @@ def _state_columns(grouped: DataFrame) -> DataFrame:
     )
 
 
-def _state_aggregates(day_rows_are_unique: bool):
-    days = F.count(F.lit(1)) if day_rows_are_unique else F.countDistinct("day")
+def _state_aggregates() -> list[Column]:
+    """Aggregates of a pair's days, given one row for each day."""
     return [
         F.max(latest_key(F.col("day"), F.col("day_level_max"))).alias("latest"),
         F.sum("day_sold").alias("sold"),
         F.sum("day_forecast_c").alias("forecast_c"),
-        days.alias("days"),
+        F.count(F.lit(1)).alias("days"),
         F.sum("day_level_sum").alias("level_sum"),
         F.sum("day_levels").alias("levels"),
     ]
@@ -122,10 +110,12 @@ def label_sharing(store: DataFrame) -> DataFrame:
     A label carried by one row belongs to one store code alone; a label
     carried by several (every store without a region shares the NULL label,
     and a repeated dimension row repeats its label) must merge their days.
-    The store dimension grows with stores, not days, so this window is small.
+    The NULL label is shared by a large part of all stores, so rows are counted
+    before they are brought together.
     """
     labelled = store.where(F.col("Store_ID").isNotNull()).select("Store_ID", store_region_label().alias(SR))
-    return labelled.withColumn("label_rows", F.count(F.lit(1)).over(Window.partitionBy(SR)))
+    counts = labelled.groupBy(F.col(SR).alias("label")).agg(F.count(F.lit(1)).alias("label_rows"))
+    return labelled.join(counts, F.col(SR).eqNullSafe(F.col("label"))).drop("label")
 
 
 def pair_day_state(model: StarModel) -> DataFrame:
@@ -148,13 +138,20 @@ def pair_day_state(model: StarModel) -> DataFrame:
     shared = labels.where(F.col("label_rows") > 1).select("Store_ID", SR)
     per_code = (
         daily.groupBy("Store_ID", "Product_ID")
-        .agg(*_state_aggregates(day_rows_are_unique=True))
+        .agg(*_state_aggregates())
         .join(alone, "Store_ID")
         .drop("Store_ID")
     )
-    per_label = (
-        by_pair(daily.join(shared, "Store_ID"))
-        .groupBy(SR, "Product_ID")
-        .agg(*_state_aggregates(day_rows_are_unique=False))
+    per_label_day = (
+        daily.join(shared, "Store_ID")
+        .groupBy(SR, "Product_ID", "day")
+        .agg(
+            F.sum("day_sold").alias("day_sold"),
+            F.sum("day_forecast_c").alias("day_forecast_c"),
+            F.max("day_level_max").alias("day_level_max"),
+            F.sum("day_level_sum").alias("day_level_sum"),
+            F.sum("day_levels").alias("day_levels"),
+        )
     )
+    per_label = per_label_day.groupBy(SR, "Product_ID").agg(*_state_aggregates())
     return _state_columns(per_code.unionByName(per_label))

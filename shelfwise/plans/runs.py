@@ -332,8 +332,9 @@ def run_inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.run_inventory_report(read_model(spark, f"{folder}/model"), f"{folder}/reports")
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.refresh_dashboard(model(spark, data_dir), run_folder(spark, "dashboard_refresh"))
+def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """With the ``root`` of an earlier refresh, the new one replaces it."""
+    return report.refresh_dashboard(model(spark, data_dir), root or run_folder(spark, "dashboard_refresh"))
 
 
 # Reorder alerts over the merged snapshots of history and increment.
@@ -344,33 +345,34 @@ CURRENT_REORDER_ALERTS_SQL = REORDER_ALERTS_SQL.replace(
 
 
 # ------------------------------------------------------------ streams
+# With the ``root`` of an earlier run, a stream goes on where that one stopped.
 
 
 def _history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.feed_stream(spark, data_dir, "inventory_forecasting.parquet")
+    return streams.feed_stream(spark, f"{data_dir}/inventory_forecasting.parquet")
 
 
-def stream_feed_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = run_folder(spark, "stream_feed_to_fact")
+def stream_feed_to_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or run_folder(spark, "stream_feed_to_fact")
     query = streams.stream_feed_to_fact(_history_stream(spark, data_dir), f"{root}/fact", f"{root}/checkpoint")
     query.awaitTermination()
     return streams.read_streamed_fact(spark, f"{root}/fact")
 
 
-def stream_store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = run_folder(spark, "stream_store_daily_sales")
+def stream_store_daily_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or run_folder(spark, "stream_store_daily_sales")
     streams.stream_store_daily_sales(_history_stream(spark, data_dir), root).awaitTermination()
     return streams.store_daily_sales_view(spark, root)
 
 
-def stream_low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = run_folder(spark, "stream_low_stock_alerts")
+def stream_low_stock_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or run_folder(spark, "stream_low_stock_alerts")
     streams.stream_low_stock_alerts(_history_stream(spark, data_dir), root).awaitTermination()
     return streams.low_stock_alerts_view(spark, root)
 
 
-def stream_sales_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = run_folder(spark, "stream_sales_by_weather")
+def stream_sales_by_weather(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or run_folder(spark, "stream_sales_by_weather")
     streams.stream_sales_by_weather(_history_stream(spark, data_dir), root).awaitTermination()
     return streams.sales_by_weather_view(spark, root)
 
@@ -378,6 +380,6 @@ def stream_sales_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_merge_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_merge_increment")
     streams.start_snapshot_table(history(spark, data_dir), root)
-    delivery = streams.feed_stream(spark, data_dir, "feed_increment.parquet")
+    delivery = streams.feed_stream(spark, f"{data_dir}/feed_increment.parquet")
     streams.stream_merge_increment(delivery, root).awaitTermination()
     return streams.snapshot_table_view(spark, root)
