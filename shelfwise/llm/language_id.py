@@ -56,7 +56,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 5_000, words: i
     languages = sorted(rows)
     known = _most_frequent(counts, words)
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    pieces = known.select(F.explode("by").alias("lang", "n"), "word").select("lang", "n", F.explode(F.flatten(F.array(*(_grams_of(padded, size) for size in GRAMS)))).alias("word"))
+    pieces = known.repartition("word").select(F.explode("by").alias("lang", "n"), "word").select("lang", "n", F.explode(F.flatten(F.array(*(_grams_of(padded, size) for size in GRAMS)))).alias("word"))
     return LanguageModel(languages, *_scores(known, languages), *_scores(_most_frequent(pieces, grams), languages))
 
 
