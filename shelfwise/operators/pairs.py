@@ -13,6 +13,8 @@ adaptive execution turns into a broadcast once it has measured it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ def daily_pair_grain(fact: DataFrame) -> DataFrame:
     """Facts whose date parses, reduced to one row per (Store_ID, Product_ID, day).
 
     Keeps what the day-based reports need: units sold, forecast (in
-    hundredths), the highest level and the level sum and count.
+    hundredths), the most units on one row, the highest level and the level sum
+    and count.
     """
     day = feed_date("Date")
     return (
@@ -42,6 +45,7 @@ def daily_pair_grain(fact: DataFrame) -> DataFrame:
         .groupBy("Store_ID", "Product_ID", day.alias("day"))
         .agg(
             F.sum("Units_Sold").alias("day_sold"),
+            F.max("Units_Sold").alias("day_sold_max"),
             F.sum(hundredths("Demand_Forecast")).alias("day_forecast_c"),
             F.max("Inventory_Level").alias("day_level_max"),
             F.sum("Inventory_Level").alias("day_level_sum"),
@@ -118,40 +122,44 @@ def label_sharing(store: DataFrame) -> DataFrame:
     return labelled.join(counts, F.col(SR).eqNullSafe(F.col("label"))).drop("label")
 
 
-def pair_day_state(model: StarModel) -> DataFrame:
-    """Per pair (SR label, Product_ID), over facts whose date parses.
+def summarise_pairs(daily: DataFrame, store: DataFrame, summarise: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """One summary per pair (SR label, Product_ID) of its days in ``daily_pair_grain``.
 
-    Columns: Latest_Date and Latest_Stock (level on the last day with a level,
-    highest level on that day), sold (units), forecast_c (forecast in
-    hundredths), days (distinct parsed dates), level_sum and levels.
-
-    Days are counted per label, not per store code: stores that share a
-    label (all stores without a region share the NULL label) count a day
-    once. A label of one store code gets that code's per-product state,
-    aggregated before the region join, so only finished pair rows fan out to
-    the regions of their store. Only labels shared by several dimension rows
-    join on the daily rows and merge days per label.
+    ``summarise(days, owner)`` groups rows by (``owner``, Product_ID), with one
+    row for each day. A label of one store code gets that code's summary, made
+    before the region join, so only finished pair rows fan out to the regions
+    of their store. Only labels shared by several dimension rows join on the
+    daily rows, and merge them first, so that a day counts once per label.
     """
-    daily = daily_pair_grain(model.fact)
-    labels = label_sharing(model.store)
+    labels = label_sharing(store)
     alone = labels.where(F.col("label_rows") == 1).select("Store_ID", SR)
     shared = labels.where(F.col("label_rows") > 1).select("Store_ID", SR)
-    per_code = (
-        daily.groupBy("Store_ID", "Product_ID")
-        .agg(*_state_aggregates())
-        .join(alone, "Store_ID")
-        .drop("Store_ID")
-    )
+    per_code = summarise(daily, "Store_ID").join(alone, "Store_ID").drop("Store_ID")
     per_label_day = (
         daily.join(shared, "Store_ID")
         .groupBy(SR, "Product_ID", "day")
         .agg(
             F.sum("day_sold").alias("day_sold"),
+            F.max("day_sold_max").alias("day_sold_max"),
             F.sum("day_forecast_c").alias("day_forecast_c"),
             F.max("day_level_max").alias("day_level_max"),
             F.sum("day_level_sum").alias("day_level_sum"),
             F.sum("day_levels").alias("day_levels"),
         )
     )
-    per_label = per_label_day.groupBy(SR, "Product_ID").agg(*_state_aggregates())
-    return _state_columns(per_code.unionByName(per_label))
+    return per_code.unionByName(summarise(per_label_day, SR))
+
+
+def pair_day_state(model: StarModel) -> DataFrame:
+    """Per pair (SR label, Product_ID), over facts whose date parses.
+
+    Columns: Latest_Date and Latest_Stock (level on the last day with a level,
+    highest level on that day), sold (units), forecast_c (forecast in
+    hundredths), days (distinct parsed dates), level_sum and levels. All stores
+    without a region share the NULL label.
+    """
+
+    def state(days: DataFrame, owner: str) -> DataFrame:
+        return days.groupBy(owner, "Product_ID").agg(*_state_aggregates())
+
+    return _state_columns(summarise_pairs(daily_pair_grain(model.fact), model.store, state))
