@@ -15,6 +15,7 @@ from shelfwise.operators import (
     efficiency,
     forecasting,
     movers,
+    planning,
     quality,
     replenishment,
     revenue,
@@ -35,6 +36,7 @@ from shelfwise.sources.feed import (
     history,
     increment,
     slices,
+    supply_terms,
 )
 from shelfwise.sources.model import StarModel, normalize, read_model
 from shelfwise.operators.replenishment import REORDER_ALERTS_SQL
@@ -344,6 +346,29 @@ CURRENT_REORDER_ALERTS_SQL = REORDER_ALERTS_SQL.replace(
 )
 
 
+# ------------------------------------------------------------ planning stock
+
+
+def safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.safety_stock(model(spark, data_dir), supply_terms(spark, data_dir))
+
+
+def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.dead_stock(model(spark, data_dir), supply_terms(spark, data_dir))
+
+
+def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.stockout_lost_sales(model(spark, data_dir))
+
+
+def supplier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.supplier_performance(model(spark, data_dir), supply_terms(spark, data_dir))
+
+
+def forecast_bias_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.forecast_bias_by_store(model(spark, data_dir))
+
+
 # ------------------------------------------------------------ streams
 # With the ``root`` of an earlier run, a stream goes on where that one stopped.
 

@@ -80,9 +80,21 @@ SLICE_SCHEMA = T.StructType(
     ]
 )
 
+TERMS_SCHEMA = T.StructType(
+    [
+        T.StructField("term_id", T.LongType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("supplier_code", T.StringType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("unit_cost", MONEY),
+        T.StructField("lead_time_days", T.IntegerType()),
+    ]
+)
+
 FEED_TABLE = "inventory_forecasting"
 INCREMENT_TABLE = "feed_increment"
 SLICES_TABLE = "report_slices"
+TERMS_TABLE = "supply_terms"
 
 
 def _strict_cast(c: Column, name: str, target: T.DataType) -> Column:
@@ -166,3 +178,8 @@ def increment(spark: SparkSession, data_dir: str) -> DataFrame:
 def slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved dashboard filters, from a folder holding ``report_slices``."""
     return read_slices(spark, table_path(data_dir, SLICES_TABLE))
+
+
+def supply_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers, costs and lead times agreed for products, from a folder holding ``supply_terms``."""
+    return conform(spark.read.parquet(table_path(data_dir, TERMS_TABLE)), TERMS_SCHEMA)

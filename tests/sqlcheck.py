@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("inventory_forecasting", "feed_increment", "report_slices")
+TABLES = ("inventory_forecasting", "feed_increment", "report_slices", "supply_terms")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -19,9 +19,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = f"{data_dir}/{t}.parquet"
-        if os.path.isdir(path):
-            path = f"{path}/*.parquet"
-        if os.path.exists(path) or path.endswith("*.parquet"):
+        if os.path.exists(path):
+            path = f"{path}/*.parquet" if os.path.isdir(path) else path
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
