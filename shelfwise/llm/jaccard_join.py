@@ -159,7 +159,8 @@ def _links(source: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
     left = left.where(F.col("distance") >= F.col("nearest") - reach - 1e-9)
     probes = left.where("NOT linked").select("region", _one_of("probe_blocks").alias("i"), _each_of("member_blocks").alias("j"), "node", "distance", "linked", "shingles", F.lit(True).alias("probe"))
     others = left.select("region", _each_of("probe_blocks").alias("i"), _one_of("member_blocks").alias("j"), "node", "distance", "linked", "shingles", F.lit(False).alias("probe"))
-    found = probes.union(others).groupBy("region", "i", "j").applyInArrow(_compare(percent), "a long, b long")
+    # Rows come in dealt by region, which would keep all blocks of a region in one task.
+    found = probes.union(others).repartition("region", "i", "j").groupBy("region", "i", "j").applyInArrow(_compare(percent), "a long, b long")
     return placed.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b")).union(found)
 
 
