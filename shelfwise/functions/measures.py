@@ -15,6 +15,7 @@ the double nearest to the exact decimal answer.
 from __future__ import annotations
 
 import operator
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -33,13 +34,21 @@ def exact_ratio(num: str | Column, den: str | Column, places: int) -> Column:
     Both arguments must hold integer values. The result is NULL when either
     side is NULL or ``den`` is zero, so no division ever raises.
     """
+    scale = 10**places
+    return _rounded(num, den, scale).cast("double") / F.lit(float(scale))
+
+
+def exact_money(amount: str | Column, den: str | Column) -> Column:
+    """``amount / den`` for an amount in hundredths, rounded half away from zero to ``decimal(38,2)``."""
+    return (_rounded(amount, den, 1) * F.lit(Decimal("0.01"))).cast("decimal(38,2)")
+
+
+def _rounded(num: str | Column, den: str | Column, scale: int) -> Column:
     n = _as_col(num).cast(_WIDE)
     d = _as_col(den).cast(_WIDE)
-    scale = 10**places
     doubled = F.abs(n) * F.lit(2 * scale).cast(_WIDE) + F.abs(d)
     magnitude = F.call_function("div", doubled, F.abs(d) * F.lit(2).cast(_WIDE))
-    signed = magnitude * (F.signum(n) * F.signum(d)).cast("long")
-    return F.when(d != 0, signed.cast("double") / F.lit(float(scale)))
+    return F.when(d != 0, magnitude * (F.signum(n) * F.signum(d)).cast("long"))
 
 
 def exact_product(*factors: str | Column) -> Column:

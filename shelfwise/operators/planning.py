@@ -17,6 +17,7 @@ from shelfwise.functions.measures import exact_product
 from shelfwise.functions.sqltext import STAR_CTES, cents, label, parsed, ratio
 from shelfwise.operators.efficiency import PERFORMANCE_FLAGS_SQL, performance_flags
 from shelfwise.operators.pairs import SR, daily_pair_grain, latest_key, latest_level, summarise_pairs
+from shelfwise.operators.snapshots import UPSERT_LATEST_SNAPSHOTS_SQL
 from shelfwise.sources.model import StarModel
 
 
@@ -73,6 +74,47 @@ def safety_stock(model: StarModel, terms: DataFrame, service_factor: float = 1.6
     )
 
 
+def replenishment_plan(model: StarModel, terms: DataFrame, lead_time_days: int = 3, cover_days: int = 7) -> DataFrame:
+    """What to order for each store and product whose stock won't last until an order arrives.
+
+    Demand is the larger of the daily sales and the daily forecast. An order
+    fills the stock up to what is needed over the lead time and ``cover_days``
+    more. ``lead_time_days`` stands in where no positive lead time is agreed.
+    Products without known terms stay in the plan, without supplier and cost.
+    """
+    pairs = daily_pair_grain(model.fact).groupBy("Store_ID", "Product_ID").agg(
+        F.max(latest_key(F.col("day"), F.col("day_level_max"))).alias("latest"),
+        F.sum("day_sold").alias("sold"),
+        F.sum("day_forecast_c").alias("forecast_c"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    lead = F.when(F.col("lead_time_days") > 0, F.col("lead_time_days")).otherwise(F.lit(lead_time_days)).cast("int")
+    demand = F.greatest(exact_product("sold", F.lit(100)), "forecast_c", F.lit(0).cast("decimal(38,0)"))
+    needed = pairs.join(current_terms(model, terms), "Product_ID", "left").select(
+        F.trim("supplier_code").alias("Supplier_Code"),
+        "Store_ID",
+        "Product_ID",
+        latest_level(F.col("latest")).alias("Latest_Stock"),
+        lead.alias("Lead_Time_Days"),
+        "unit_cost",
+        demand.alias("demand"),
+        (F.col("days") * 100).alias("parts"),
+    )
+    # Demand and stock are compared in hundredths of a unit, times the days.
+    held = exact_product("Latest_Stock", "parts")
+    missing = exact_product(F.col("Lead_Time_Days") + cover_days, "demand") - held
+    units = F.call_function("div", missing + F.col("parts") - 1, F.col("parts").cast("decimal(38,0)"))
+    return needed.where(held < exact_product("Lead_Time_Days", "demand")).select(
+        "Supplier_Code",
+        "Store_ID",
+        "Product_ID",
+        "Latest_Stock",
+        "Lead_Time_Days",
+        units.alias("Order_Units"),
+        (units * F.col("unit_cost")).cast("decimal(38,2)").alias("Order_Cost"),
+    )
+
+
 def dead_stock(model: StarModel, terms: DataFrame, quiet_days: int = 7) -> DataFrame:
     """Pairs in stock that sold nothing on their last ``quiet_days`` reported days, and the money tied up in them."""
 
@@ -192,6 +234,29 @@ SELECT sr AS Store_Region_ID, Product_ID, mean AS Avg_Daily_Sales, lead AS Lead_
        3 * mean AS Fixed_Reorder_Point
 FROM demand"""
 
+# Orders over the merged snapshots of history and increment.
+REPLENISHMENT_PLAN_SQL = f"""
+WITH merged AS ({UPSERT_LATEST_SNAPSHOTS_SQL}),
+dated AS (SELECT *, {parsed()} AS d FROM merged WHERE {parsed()} IS NOT NULL),
+terms AS (
+    SELECT * FROM supply_terms WHERE product_id IS NOT NULL AND valid_from <= (SELECT MAX(d) FROM dated)
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY valid_from DESC, term_id DESC) = 1
+),
+pairs AS (
+    SELECT Store_ID, Product_ID, greatest(0, 100 * SUM(Units_Sold), SUM({cents("Demand_Forecast")}))::HUGEINT AS demand,
+           100 * COUNT(DISTINCT d) AS parts, MAX({{'d': d, 'l': Inventory_Level}}) FILTER (WHERE Inventory_Level IS NOT NULL) AS latest
+    FROM dated GROUP BY Store_ID, Product_ID
+),
+needed AS (
+    SELECT p.*, latest.l AS stock, trim(supplier_code, ' ') AS supplier, unit_cost,
+           CASE WHEN lead_time_days > 0 THEN lead_time_days ELSE 3 END AS lead
+    FROM pairs p LEFT JOIN terms t ON p.Product_ID = t.product_id
+),
+orders AS (SELECT *, ((lead + 7) * demand - stock * parts + parts - 1) // parts AS units FROM needed WHERE stock * parts < lead * demand)
+SELECT supplier AS Supplier_Code, Store_ID, Product_ID, stock AS Latest_Stock, lead AS Lead_Time_Days, units::BIGINT AS Order_Units,
+       (units::BIGINT * unit_cost)::DECIMAL(38,2) AS Order_Cost
+FROM orders"""
+
 # Pairs in stock without a sale on their last seven reported days.
 DEAD_STOCK_SQL = f"""{_PAIR_DAYS_SQL},
 numbered AS (SELECT *, row_number() OVER (PARTITION BY sr, Product_ID ORDER BY d DESC) AS back FROM pair_days),

@@ -16,6 +16,7 @@ from shelfwise.functions.sqltext import STAR_CTES
 from shelfwise.operators.quality import split_bad_rows
 from shelfwise.operators.snapshots import upsert_latest_snapshots
 from shelfwise.sources.feed import FACT_SCHEMA, FEED_SCHEMA, conform
+from shelfwise.sources.keyed_model import denormalised, has_key, keyed_tables
 from shelfwise.sources.model import TABLES, cluster_fact, inventory_fact, normalize, read_model, write_model
 
 
@@ -80,6 +81,28 @@ def quarantine(feed: DataFrame, path: str) -> DataFrame:
     return feed.sparkSession.read.parquet(f"{path}/quarantine")
 
 
+def load_keyed_model(feed: DataFrame, path: str) -> DataFrame:
+    """Write the keyed tables of ``feed`` under ``path``, and rows without a usable key to ``path/quarantine``.
+
+    Returns every fact with its dimensions, from the written tables.
+    """
+    spark = feed.sparkSession
+    feed.where(~has_key()).write.mode("errorifexists").parquet(f"{path}/quarantine")
+    written = {}
+    for name, table in keyed_tables(feed).items():
+        table.write.mode("errorifexists").parquet(f"{path}/{name}")
+        written[name] = spark.read.schema(table.schema).parquet(f"{path}/{name}")
+    return denormalised(written)
+
+
+def write_orders(plan: DataFrame, path: str) -> DataFrame:
+    """Write orders to a folder for each supplier under ``path``; those without a known one go to ``ordered=false``."""
+    foldered = plan.withColumn("ordered", F.col("Supplier_Code").isNotNull()).withColumn("supplier", F.col("Supplier_Code"))
+    # Few files for each supplier; large suppliers are split over several tasks.
+    foldered.hint("rebalance", "supplier").write.mode("errorifexists").partitionBy("ordered", "supplier").parquet(path)
+    return plan.sparkSession.read.schema(plan.schema).parquet(path).select(*plan.columns)
+
+
 # Row counts of the four tables a load writes.
 LOAD_STAR_SCHEMA_SQL = f"""{STAR_CTES}
 SELECT 'store' AS table_name, COUNT(*)::BIGINT AS row_count FROM store

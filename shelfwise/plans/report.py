@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import efficiency, movers, replenishment, revenue, seasonality
 from shelfwise.operators.efficiency import (
@@ -47,8 +49,8 @@ from shelfwise.operators.seasonality import (
     STORE_SALES_BY_WEATHER_SQL,
     TOP_PRODUCT_BY_MONTH_SQL,
 )
-from shelfwise.plans.load import row_counts
-from shelfwise.sources.model import StarModel
+from shelfwise.plans.load import row_counts, write_latest_snapshots
+from shelfwise.sources.model import StarModel, normalize
 
 # The twenty analytics in report order, each with its default parameters.
 INVENTORY_REPORTS: dict[str, Callable[[StarModel], DataFrame]] = {
@@ -131,6 +133,41 @@ def current_dashboard_folder(spark, root: str) -> str:
     return latest["folder"]
 
 
+def update_dashboard(current: DataFrame, increment: DataFrame, root: str) -> DataFrame:
+    """Merge a delivery into the current snapshots, refresh the dashboard, and tell what changed.
+
+    ``current`` has one row per snapshot. The dashboard under ``root`` is built
+    from it, then replaced as a whole by one built from the merged snapshots,
+    which are written to a new folder under ``root/snapshots``. Merging a
+    delivery again changes nothing. Returns for each table ``table_name``,
+    ``Rows_Before``, ``Rows_After`` and ``Rows_Changed``: rows that the earlier
+    table has no equal of.
+    """
+    spark = current.sparkSession
+    refresh_dashboard(normalize(current), root)
+    before = current_dashboard_folder(spark, root)
+    merged = write_latest_snapshots(current, increment, f"{root.rstrip('/')}/snapshots/{uuid.uuid4().hex}")
+    refresh_dashboard(normalize(merged), root)
+    after = current_dashboard_folder(spark, root)
+    return reduce(DataFrame.unionByName, (_changes(spark, name, f"{before}/{name}", f"{after}/{name}") for name in DASHBOARD_TABLES))
+
+
+def _changes(spark: SparkSession, name: str, before: str, after: str) -> DataFrame:
+    old, new = spark.read.parquet(before), spark.read.parquet(after)
+    # Rows of both tables are counted by content, so no join compares them.
+    rows = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    alike = rows.groupBy(*old.columns).agg(F.count_if("is_new").alias("after"), F.count_if(~F.col("is_new")).alias("before"))
+
+    def total(column: Column) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("long")
+
+    return alike.agg(
+        total(F.col("before")).alias("Rows_Before"),
+        total(F.col("after")).alias("Rows_After"),
+        total(F.when(F.col("before") == 0, F.col("after"))).alias("Rows_Changed"),
+    ).select(F.lit(name).alias("table_name"), "*")
+
+
 def _count_sql(label: str, queries: dict[str, str]) -> str:
     parts = [f"SELECT '{name}' AS {label}, (SELECT COUNT(*) FROM ({sql}))::BIGINT AS row_count" for name, sql in queries.items()]
     return "\nUNION ALL\n".join(parts)

@@ -16,6 +16,7 @@ from shelfwise.operators import (
     forecasting,
     movers,
     planning,
+    pricing,
     quality,
     replenishment,
     revenue,
@@ -298,6 +299,10 @@ def load_inventory_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(spark.read.parquet(target), FACT_SCHEMA)
 
 
+def load_keyed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.load_keyed_model(history(spark, data_dir), f"{run_folder(spark, 'load_keyed_model')}/model")
+
+
 def append_feed_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'append_feed_increment')}/model"
     load.load_star_schema(history(spark, data_dir), path)
@@ -339,6 +344,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, root: str | None = Non
     return report.refresh_dashboard(model(spark, data_dir), root or run_folder(spark, "dashboard_refresh"))
 
 
+def nightly_dashboard_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the later delivery into the history's snapshots and replace the dashboard tables."""
+    root = root or run_folder(spark, "nightly_dashboard_update")
+    return report.update_dashboard(snapshots.latest_versions(history(spark, data_dir)), increment(spark, data_dir), root)
+
+
 # Reorder alerts over the merged snapshots of history and increment.
 CURRENT_REORDER_ALERTS_SQL = REORDER_ALERTS_SQL.replace(
     "WITH feed AS (SELECT * FROM inventory_forecasting)",
@@ -369,6 +380,28 @@ def forecast_bias_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.forecast_bias_by_store(model(spark, data_dir))
 
 
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the later delivery, plan the orders on current data, and write them by supplier."""
+    folder = run_folder(spark, "replenishment_plan")
+    current = load.write_latest_snapshots(history(spark, data_dir), increment(spark, data_dir), f"{folder}/snapshots")
+    return load.write_orders(planning.replenishment_plan(normalize(current), supply_terms(spark, data_dir)), f"{folder}/orders")
+
+
+# ------------------------------------------------------------ prices and revenue
+
+
+def abc_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.abc_classification(history(spark, data_dir))
+
+
+def gross_margin_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.gross_margin_return(history(spark, data_dir), supply_terms(spark, data_dir))
+
+
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_change_effect(history(spark, data_dir))
+
+
 # ------------------------------------------------------------ streams
 # With the ``root`` of an earlier run, a stream goes on where that one stopped.
 
