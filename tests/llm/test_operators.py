@@ -199,9 +199,24 @@ def test_token_counts(docs, texts, empty):
 
 
 def test_threads(spark):
-    """2 and 3 answer 1, 4 answers 3; 5 quotes what two messages wrote, 6 only what is lost."""
+    """2 and 3 answer 1, 4 answers 3; 5 quotes what two messages wrote and answers the later, 6 quotes only what is lost."""
     rows = [(1, "Is the Store open?\n\nBye"), (2, "> is the store  open?\n\nYes"), (3, "> Is the\n> Store open?\nNo way"), (4, ">> Is the Store open?\n> No way\nPity\n\nBye"), (5, "> Bye\nWhat?"), (6, "> lost\nHm"), (7, None), (7, "")]
     found = thread_messages(spark.createDataFrame(rows, "message_id long, text string"))
     got = {r.message_id: (r.conversation_id, r.depth, r.reply_to, r.text) for r in found.collect()}
-    assert got == {1: (1, 0, None, "Is the Store open?\n\nBye"), 2: (1, 1, 1, "Yes"), 3: (1, 1, 1, "No way"), 4: (1, 2, 3, "Pity\n\nBye"), 5: (5, 0, None, "What?"), 6: (6, 0, None, "Hm"), 7: (7, 0, None, "")}
+    assert got == {1: (1, 0, None, "Is the Store open?\n\nBye"), 2: (1, 1, 1, "Yes"), 3: (1, 1, 1, "No way"), 4: (1, 2, 3, "Pity\n\nBye"), 5: (1, 3, 4, "What?"), 6: (6, 0, None, "Hm"), 7: (7, 0, None, "")}
     assert found.count() == len(rows)
+
+
+def test_threads_with_repeated_texts(spark):
+    """Made-up messages: 'Yes' answers two questions, and the deeper quote tells which; later repeats change nothing."""
+    rows = [(1, "Lunch?"), (2, "Dinner?"), (3, "> Lunch?\nYes"), (4, "> Dinner?\nYes"), (5, ">> Lunch?\n> Yes\nWhere?"), (6, "> Yes\nGood"), (7, ">> Lunch?\n> Yes\n\nYes")]
+    want = {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4, 7: 3}
+    for later in ([], [(8, "Yes"), (9, "Lunch?"), (10, "> Lunch?\nYes")]):
+        found = thread_messages(spark.createDataFrame([*rows, *later], "message_id long, text string"))
+        assert {r.message_id: r.reply_to for r in found.where("message_id < 8").collect()} == want
+
+
+def test_threads_with_one_very_common_text(spark):
+    """Made-up messages: every second one says 'Thanks', and the others answer the latest of these."""
+    rows = spark.range(2000).selectExpr("id AS message_id", "IF(id % 2 = 0, 'Thanks', concat('> Thanks\n', id)) AS text")
+    assert thread_messages(rows).where("reply_to <=> IF(message_id % 2 = 0, NULL, message_id - 1)").count() == 2000
