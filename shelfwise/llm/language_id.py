@@ -43,17 +43,17 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 5_000, words: i
     """Learn a model from ``text`` and ``lang`` of the labelled documents.
 
     Rows with a null in either are left out. Of a language with more than
-    ``texts_per_language`` rows, about that many texts are taken, chosen by
-    their hash; repeated texts count once. The model keeps the most frequent
+    ``texts_per_language`` different texts, about that many are taken, chosen by
+    their hash; repeated texts count once throughout. The model keeps the most frequent
     ``words`` and ``grams``, which bounds its size.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    rows = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    rate = F.coalesce(*(F.when(F.col("lang") == lang, min(1.0, texts_per_language / n)) for lang, n in rows.items()), F.lit(0.0))
+    different = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    rate = F.coalesce(*(F.when(F.col("lang") == lang, min(1.0, texts_per_language / n)) for lang, n in different.items()), F.lit(0.0))
     chosen = labelled.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) < rate * (1 << 30))
     texts = chosen.select("lang", "text").dropDuplicates()
     counts = stored(texts.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
-    languages = sorted(rows)
+    languages = sorted(different)
     known = _most_frequent(counts, words)
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
     pieces = known.repartition("word").select(F.explode("by").alias("lang", "n"), "word").select("lang", "n", F.explode(F.flatten(F.array(*(_grams_of(padded, size) for size in GRAMS)))).alias("word"))

@@ -187,6 +187,13 @@ def test_languages(spark, docs, empty):
     assert identify(docs, fit_languages(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_copies_do_not_shrink_the_training_sample(spark):
+    words = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(100, 120)]
+    train = spark.createDataFrame([(w, "en") for w in words], "text string, lang string")
+    copies = spark.range(20_000).selectExpr("'copy' AS text", "'en' AS lang")
+    assert fit_languages(train.union(copies), texts_per_language=21).words.keys() == {*words, "copy"}
+
+
 def test_token_counts(docs, texts, empty):
     pieces = ["<unk>", *(f"<0x{b:02X}>" for b in range(256)), "▁", "▁▁", *"abcde", "ab", "▁a", "bc", "abc", "de", "cde"]
     vocabulary = [(p, -float(i % 7)) for i, p in enumerate(pieces)]
