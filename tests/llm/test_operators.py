@@ -7,10 +7,12 @@ import random
 import struct
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from shelfwise.llm import license_scan
 from shelfwise.llm.decontamination import mark_benchmark_passages, words_of
 from shelfwise.llm.hilbert_shards import assign_shards, hilbert_index
 from shelfwise.llm.jaccard_join import drop_near_duplicates, near_duplicates
@@ -177,6 +179,24 @@ def test_licenses(spark, docs, empty):
     assert find_licenses(docs, notices(spark)).count() == find_licenses(empty, notices(spark)).count() == 0
 
 
+def test_usual_licence_wordings_and_texts(spark):
+    """Made-up documents around real licence wordings."""
+    text = {f.stem: f.read_text() for f in (Path(license_scan.__file__).parent / "licence_texts").iterdir()}
+    header = "This is free software under the terms of the GNU {} as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    rows = [
+        ("LicenseRef-All-Rights-Reserved", "one two. All rights reserved."),
+        ("MIT", "Licensed under the MIT License"),
+        ("GPL-3.0-or-later", header.format("General Public License")),
+        ("LGPL-3.0-or-later", header.format("Lesser General Public License")),
+        ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"),
+        ("CC-BY-SA-4.0", "Shared under CC BY-SA 4.0"),
+        *((name, f"one two three {text[name]}") for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0-only")),
+        (None, "all rights are reserved"),
+    ]
+    found = find_licenses(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string"), notices(spark))
+    assert sorted((r.doc_id, r.license_id) for r in found.collect()) == [(i, name) for i, (name, _) in enumerate(rows) if name]
+
+
 def test_languages(spark, docs, empty):
     train = [("the cat and the dog", "en"), ("and that is the house", "en"), ("der Hund und die Katze", "de"), ("und das ist das Haus", "de"), (None, "fr"), ("x", None)]
     model = fit_languages(spark.createDataFrame(train, "text string, lang string"))
