@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.sqltext import STAR_CTES, label
@@ -38,27 +38,28 @@ def slow_movers(model: StarModel, n: int = 5) -> DataFrame:
     return ranked.where(F.col("rnk") <= n).select(SR, "Product_ID", "Total_Sales")
 
 
-def mover_counts(model: StarModel, tiles: int = 5) -> DataFrame:
-    """Per logical store, products in the top sales tile (fast) and the bottom two (slow).
+def mover_counts(model: StarModel, tiles: int = 5, fast_max: int = 1, slow_min: int = 4) -> DataFrame:
+    """Per logical store, products in the best-selling tiles (fast) and in the worst-selling ones (slow).
 
-    Products are split into ``tiles`` equal-count buckets by sales, the first
-    buckets taking the remainder. Only bucket sizes matter, so with ``n``
-    products, ``q = n div tiles`` and ``r = n mod tiles``, bucket ``k`` holds
-    ``q + (1 if k <= r)`` products. The counts follow from ``n`` alone and no
-    per-store sort is needed.
+    Products are split into ``tiles`` equal-count buckets by sales, best sellers
+    first, the first buckets taking the remainder. Buckets up to ``fast_max``
+    count as fast, those from ``slow_min`` on as slow. Only bucket sizes matter:
+    with ``n`` products, the first ``k`` buckets hold
+    ``k * (n div tiles) + min(k, n mod tiles)``. The counts follow from ``n``
+    alone and no per-store sort is needed.
     """
+    if not 0 <= fast_max <= tiles or not 1 <= slow_min <= tiles + 1:
+        raise ValueError(f"fast_max and slow_min must name tiles from 1 to {tiles}")
     pairs = with_regions(model.fact.select("Store_ID", "Product_ID").distinct(), model.store)
     counts = pairs.select(SR, "Product_ID").distinct().groupBy(SR).agg(F.count(F.lit(1)).alias("n"))
-    q = F.floor(F.col("n") / tiles).cast("long")
-    r = (F.col("n") % tiles).cast("long")
 
-    def bucket(k: int):
-        return q + F.when(r >= k, 1).otherwise(0).cast("long")
+    def first(k: int) -> Column:
+        return F.floor(F.col("n") / tiles) * k + F.least(F.col("n") % tiles, F.lit(k))
 
     return counts.select(
         SR,
-        bucket(1).alias("Fast_Movers"),
-        (bucket(tiles - 1) + bucket(tiles)).alias("Slow_Movers"),
+        first(fast_max).cast("long").alias("Fast_Movers"),
+        (F.col("n") - first(slow_min - 1)).cast("long").alias("Slow_Movers"),
     )
 
 

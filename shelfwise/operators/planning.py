@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from shelfwise.functions import exact_ratio, feed_date, hundredths, month_start
 from shelfwise.functions.measures import exact_product
 from shelfwise.functions.sqltext import STAR_CTES, cents, label, parsed, ratio
-from shelfwise.operators.efficiency import PERFORMANCE_FLAGS_SQL, performance_flags
+from shelfwise.operators.efficiency import EFFICIENT, INEFFICIENT, MODERATE, PERFORMANCE_FLAGS_SQL, performance_flags
 from shelfwise.operators.pairs import SR, daily_pair_grain, latest_key, latest_level, summarise_pairs
 from shelfwise.operators.snapshots import UPSERT_LATEST_SNAPSHOTS_SQL
 from shelfwise.sources.model import StarModel
@@ -170,8 +170,8 @@ def supplier_performance(model: StarModel, terms: DataFrame) -> DataFrame:
     """How each supplier's pairs fare in ``performance_flags``. Products without a known supplier form one NULL supplier."""
     supplier = current_terms(model, terms).select("Product_ID", F.trim("supplier_code").alias("Supplier_Code"))
 
-    def flagged(name: str) -> Column:
-        return F.count_if(F.col("Performance_Flag") == name).alias(f"{name}_Pairs")
+    def flagged(flag: str) -> Column:
+        return F.count_if(F.col("Performance_Flag") == flag)
 
     age = F.round(F.col("Inventory_Age_Ratio") * 10_000).cast("decimal(38,0)")
     return (
@@ -181,7 +181,9 @@ def supplier_performance(model: StarModel, terms: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("Product_ID").alias("Products"),
             F.count(F.lit(1)).alias("Pairs"),
-            *map(flagged, ("Inefficient", "Efficient", "Moderate")),
+            flagged(INEFFICIENT).alias("Inefficient_Pairs"),
+            flagged(EFFICIENT).alias("Efficient_Pairs"),
+            flagged(MODERATE).alias("Moderate_Pairs"),
             exact_ratio(F.sum(age), F.count(age) * 10_000, 4).alias("Avg_Age_Ratio"),
         )
     )
@@ -291,9 +293,9 @@ FROM missed"""
 SUPPLIER_PERFORMANCE_SQL = f"""WITH {_TERMS_CTE},
 flags AS ({PERFORMANCE_FLAGS_SQL})
 SELECT supplier AS Supplier_Code, COUNT(DISTINCT Product_ID) AS Products, COUNT(*) AS Pairs,
-       COUNT(*) FILTER (WHERE Performance_Flag = 'Inefficient') AS Inefficient_Pairs,
-       COUNT(*) FILTER (WHERE Performance_Flag = 'Efficient') AS Efficient_Pairs,
-       COUNT(*) FILTER (WHERE Performance_Flag = 'Moderate') AS Moderate_Pairs,
+       COUNT(*) FILTER (WHERE Performance_Flag = '{INEFFICIENT}') AS Inefficient_Pairs,
+       COUNT(*) FILTER (WHERE Performance_Flag = '{EFFICIENT}') AS Efficient_Pairs,
+       COUNT(*) FILTER (WHERE Performance_Flag = '{MODERATE}') AS Moderate_Pairs,
        {ratio("SUM(round(Inventory_Age_Ratio * 10000)::HUGEINT)", "COUNT(Inventory_Age_Ratio) * 10000", 4)} AS Avg_Age_Ratio
 FROM flags LEFT JOIN terms ON Product_ID = p
 GROUP BY supplier"""

@@ -212,6 +212,9 @@ def test_rank_ties(spark):
     assert movers.fast_movers(m).count() == 6
     assert movers.slow_movers(m).count() == 5
     assert rows(movers.mover_counts(m)) == [("S1-North", 2, 2)]
+    # Tiles of 2, 2, 1, 1 and 1 products.
+    assert rows(movers.mover_counts(m, fast_max=2, slow_min=5)) == [("S1-North", 4, 1)]
+    assert rows(movers.mover_counts(m, tiles=3, fast_max=1, slow_min=2)) == [("S1-North", 3, 4)]
 
 
 def test_global_top_ten_tie_break(spark):

@@ -58,6 +58,24 @@ def test_suppliers(tables):
     assert found == {"V1": (2, 2), None: (1, 1)}
 
 
+def test_supplier_flags(spark):
+    """V1 has eight pairs of age 1 and one of age 100, V2 one of age 1: only the old one is inefficient."""
+    rows = [_row(1, f"P{i}", 10, 10) for i in range(9)] + [_row(1, "P9", 1000, 10)]
+    model = normalize(history(spark, write_tables(spark, feed_rows("\n".join(rows)))))
+    day = dt.date(2022, 1, 1)
+    terms = spark.createDataFrame([(i, f"P{i}", "V2" if i == 0 else "V1", day, None, None) for i in range(10)], TERMS_SCHEMA)
+    found = {r.Supplier_Code: tuple(r)[2:] for r in planning.supplier_performance(model, terms).collect()}
+    assert found == {"V1": (9, 1, 0, 8, 12.0), "V2": (1, 0, 0, 1, 1.0)}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "sf0.01", "odd"])
+def test_supplier_flags_cover_all_pairs(spark, data_root, dataset):
+    found = runs.supplier_performance(spark, f"{data_root}/{dataset}").collect()
+    assert all(r.Pairs == r.Inefficient_Pairs + r.Efficient_Pairs + r.Moderate_Pairs for r in found)
+    assert sum(r.Inefficient_Pairs for r in found) > 0
+    assert sum(r.Pairs for r in found) == runs.performance_flags(spark, f"{data_root}/{dataset}").count()
+
+
 def test_forecast_bias(tables):
     """Fifteen forecasts of 4 against 123 units sold."""
     (row,) = planning.forecast_bias_by_store(tables[0]).collect()
