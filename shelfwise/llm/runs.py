@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from shelfwise.llm.packing import pack
 from shelfwise.llm.quality_votes import judge_quality
 from shelfwise.llm.substring_dedup import drop_repeated_passages
 from shelfwise.llm.token_counts import count_tokens, read_vocabulary
+from shelfwise.llm.whitening import fit_whitening, moments, usable, whiten
 
 #: The tokenizer file of the packing run, in the folder that TOKENIZER_DIR names, and the id that ends a document.
 PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -102,3 +104,26 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices found in the documents."""
     return find_licenses(_table(spark, data_dir, "documents"), notices(spark))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place along the 32 main components, and how far it lies from the mean.
+
+    Entries are first made whole numbers, in 64ths and shifted by a million, so
+    that the distance from the mean (``deviation``, in units of 1 / n) is exact.
+    It is null where it is too large for a long. Vectors with an entry too large
+    for a whole number of 64 bits are left out.
+    """
+    whole = F.transform("embedding", lambda c: F.try_add(F.floor(c.cast("double") * 64), F.lit(1_000_000).cast("long")))
+    vectors = usable(_table(spark, data_dir, "embeddings"), "embedding").select("vec_id", whole.alias("vector")).where(F.forall("vector", F.isnotnull))
+    sums = [r.total for r in vectors.select(F.posexplode("vector").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("total")).orderBy("i").collect()]
+    model = fit_whitening(vectors, "vector")
+    n, white = model.moments.n, whiten(vectors, "vector", model)
+    error = float(np.abs(moments(white, "whitened").covariance - np.eye(len(model.eigenvalues))).max(initial=0.0))
+
+    wide = "decimal(38,0)"
+    from_mean = F.zip_with("vector", F.lit(sums or [0]).cast(f"array<{wide}>"), lambda x, total: F.lit(n).cast(wide) * x.cast("decimal(20,0)") - total)
+    squares = F.aggregate(from_mean, F.lit(0).cast(wide), lambda total, d: (total + d.cast("decimal(19,0)") * d.cast("decimal(19,0)")).cast(wide))
+    each = white.select("vec_id", squares.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("i", "whitened"))
+    explained = F.get(F.lit(model.explained or [0.0]), F.col("i"))
+    return each.select("vec_id", (F.col("i") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(error).alias("identity_error"))
