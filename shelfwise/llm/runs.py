@@ -118,12 +118,13 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = usable(_table(spark, data_dir, "embeddings"), "embedding").select("vec_id", whole.alias("vector")).where(F.forall("vector", F.isnotnull))
     sums = [r.total for r in vectors.select(F.posexplode("vector").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("total")).orderBy("i").collect()]
     model = fit_whitening(vectors, "vector")
-    n, white = model.moments.n, whiten(vectors, "vector", model)
-    error = float(np.abs(moments(white, "whitened").covariance - np.eye(len(model.eigenvalues))).max(initial=0.0))
+    n = model.moments.n
+    error = float(np.abs(moments(whiten(vectors, "vector", model), "whitened").covariance - np.eye(len(model.eigenvalues))).max(initial=0.0))
 
     wide = "decimal(38,0)"
     from_mean = F.zip_with("vector", F.lit(sums or [0]).cast(f"array<{wide}>"), lambda x, total: F.lit(n).cast(wide) * x.cast("decimal(20,0)") - total)
     squares = F.aggregate(from_mean, F.lit(0).cast(wide), lambda total, d: (total + d.cast("decimal(19,0)") * d.cast("decimal(19,0)")).cast(wide))
-    each = white.select("vec_id", squares.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("i", "whitened"))
+    placed = whiten(vectors.select("vec_id", "vector", squares.try_cast("long").alias("deviation")), "vector", model)
+    each = placed.select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
     explained = F.get(F.lit(model.explained or [0.0]), F.col("i"))
     return each.select("vec_id", (F.col("i") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(error).alias("identity_error"))
