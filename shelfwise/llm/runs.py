@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.backoff_scores import score_texts
 from shelfwise.llm.decontamination import mark_benchmark_passages
 from shelfwise.llm.hilbert_shards import assign_shards
 from shelfwise.llm.jaccard_join import near_duplicates
@@ -128,3 +129,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     each = placed.select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
     explained = F.get(F.lit(model.explained or [0.0]), F.col("i"))
     return each.select("vec_id", (F.col("i") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model of nine tenths of all, and whether it was kept from the model."""
+    docs = _table(spark, data_dir, "documents")
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scored = score_texts(docs, ~apart)
+    return scored.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
