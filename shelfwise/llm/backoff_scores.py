@@ -38,7 +38,7 @@ _START, _END, _MARKS = 0, 1, (b" ", b"\n")
 _FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xFF51AFD7ED558CCD)
 
 
-def score_texts(docs: DataFrame, learned: Column, order: int = 3, prior: float = 30.0) -> DataFrame:
+def score_texts(docs: DataFrame, learned: Column, order: int = 2, prior: float = 30.0) -> DataFrame:
     """The base-10 logarithm of each text's probability under an n-gram model of the texts where ``learned`` holds.
 
     ``docs`` needs ``doc_id`` and ``text``. Tokens are the runs of anything but
@@ -47,7 +47,8 @@ def score_texts(docs: DataFrame, learned: Column, order: int = 3, prior: float =
 
     The probability of a word after ``order - 1`` others is its share of what
     followed them, mixed with its probability after one less: the latter
-    counts as ``prior`` more words. Without others it is
+    counts as ``prior`` more words. Each step of ``order`` above 2 adds about as
+    much to shuffle as the texts hold. Without others it is
     ``(count + WORD_PRIOR) / (all + WORD_PRIOR * (distinct + 1))``, also for an
     unknown word, whose count is 0.
 

@@ -76,7 +76,7 @@ def test_scores_follow_the_definition(spark, rows, monkeypatch, order, batch, gr
 def test_nothing_to_learn_from(spark):
     rows = [(1, "some words"), (2, None)]
     docs = spark.createDataFrame([(i, t, None, None) for i, t in rows], SCHEMA)
-    assert found(score_texts(docs, F.lit(None).cast("boolean"))) == expected(rows, lambda i: False, 3, 30.0)
+    assert found(score_texts(docs, F.lit(None).cast("boolean"))) == expected(rows, lambda i: False, 2, 30.0)
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
     with pytest.raises(ValueError):
         score_texts(docs, F.lit(True), order=1)
