@@ -122,6 +122,18 @@ def label_sharing(store: DataFrame) -> DataFrame:
     return labelled.join(counts, F.col(SR).eqNullSafe(F.col("label"))).drop("label")
 
 
+def merged_days(daily: DataFrame, *keys: str) -> DataFrame:
+    """Rows of ``daily_pair_grain`` added up for each of ``keys`` and day."""
+    return daily.groupBy(*keys, "day").agg(
+        F.sum("day_sold").alias("day_sold"),
+        F.max("day_sold_max").alias("day_sold_max"),
+        F.sum("day_forecast_c").alias("day_forecast_c"),
+        F.max("day_level_max").alias("day_level_max"),
+        F.sum("day_level_sum").alias("day_level_sum"),
+        F.sum("day_levels").alias("day_levels"),
+    )
+
+
 def summarise_pairs(daily: DataFrame, store: DataFrame, summarise: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """One summary per pair (SR label, Product_ID) of its days in ``daily_pair_grain``.
 
@@ -135,18 +147,7 @@ def summarise_pairs(daily: DataFrame, store: DataFrame, summarise: Callable[[Dat
     alone = labels.where(F.col("label_rows") == 1).select("Store_ID", SR)
     shared = labels.where(F.col("label_rows") > 1).select("Store_ID", SR)
     per_code = summarise(daily, "Store_ID").join(alone, "Store_ID").drop("Store_ID")
-    per_label_day = (
-        daily.join(shared, "Store_ID")
-        .groupBy(SR, "Product_ID", "day")
-        .agg(
-            F.sum("day_sold").alias("day_sold"),
-            F.max("day_sold_max").alias("day_sold_max"),
-            F.sum("day_forecast_c").alias("day_forecast_c"),
-            F.max("day_level_max").alias("day_level_max"),
-            F.sum("day_level_sum").alias("day_level_sum"),
-            F.sum("day_levels").alias("day_levels"),
-        )
-    )
+    per_label_day = merged_days(daily.join(shared, "Store_ID"), SR, "Product_ID")
     return per_code.unionByName(summarise(per_label_day, SR))
 
 

@@ -22,6 +22,7 @@ from shelfwise.operators import (
     revenue,
     seasonality,
     sketches,
+    slice_cards,
     slicing,
     snapshots,
 )
@@ -227,6 +228,10 @@ def slice_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return slicing.slice_sales(model(spark, data_dir), slices(spark, data_dir))
 
 
+def slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return slice_cards.slice_kpis(model(spark, data_dir), slices(spark, data_dir))
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.key_violations(model(spark, data_dir))
 

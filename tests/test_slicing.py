@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from itertools import product
 
-from shelfwise.operators import slicing
+from shelfwise.operators import slice_cards, slicing
 from shelfwise.plans import runs
 from shelfwise.sources.feed import history
 from shelfwise.sources.model import normalize
@@ -33,6 +33,9 @@ def test_every_mix_of_lists_and_dates(spark):
     saved = [(i, "made up", s, p, c, *days, dt.datetime(2023, 2, 1)) for i, (s, p, c, days) in enumerate(product(*lists))]
     folder = write_tables(spark, feed_rows(FEED), slices=saved)
     assert not compare(runs.slice_sales(spark, folder), slicing.SLICE_SALES_SQL, folder)
+    assert not compare(runs.slice_kpis(spark, folder), slice_cards.SLICE_KPIS_SQL, folder)
+    whole = runs.kpi_summary(spark, folder).first()
+    assert tuple(whole) == tuple(runs.slice_kpis(spark, folder).where("slice_id = 0").first())[1:]
 
 
 def test_sliced_model_keeps_only_matching_facts(spark):
