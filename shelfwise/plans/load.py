@@ -103,6 +103,15 @@ def write_orders(plan: DataFrame, path: str) -> DataFrame:
     return plan.sparkSession.read.schema(plan.schema).parquet(path).select(*plan.columns)
 
 
+def write_transfers(plan: DataFrame, path: str) -> DataFrame:
+    """Write the transfers of ``plan`` to ``path/part=transfers`` and the units still to be ordered to ``path/part=orders``.
+
+    Returns both, from the written tables.
+    """
+    plan.withColumn("part", F.when(F.col("From_Store_ID").isNull(), "orders").otherwise("transfers")).write.mode("errorifexists").partitionBy("part").parquet(path)
+    return plan.sparkSession.read.schema(plan.schema).parquet(path).select(*plan.columns)
+
+
 # Row counts of the four tables a load writes.
 LOAD_STAR_SCHEMA_SQL = f"""{STAR_CTES}
 SELECT 'store' AS table_name, COUNT(*)::BIGINT AS row_count FROM store

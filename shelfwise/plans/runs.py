@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import (
+    balancing,
+    demand,
     efficiency,
     forecasting,
     movers,
@@ -28,6 +30,7 @@ from shelfwise.operators import (
 )
 from shelfwise.plans import load, report
 from shelfwise.streaming import feed_stream as streams
+from shelfwise.streaming import silent_stores
 from shelfwise.session import run_folder
 from shelfwise.sources.feed import (
     FACT_SCHEMA,
@@ -392,6 +395,23 @@ def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.write_orders(planning.replenishment_plan(normalize(current), supply_terms(spark, data_dir)), f"{folder}/orders")
 
 
+def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the later delivery, plan transfers on current data, and write them apart from what must be ordered."""
+    both = history(spark, data_dir).unionByName(increment(spark, data_dir))
+    return load.write_transfers(balancing.stock_transfer_plan(both), f"{run_folder(spark, 'stock_transfer_plan')}/plan")
+
+
+# ------------------------------------------------------------ what moves demand
+
+
+def weather_demand_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.weather_demand_effect(history(spark, data_dir))
+
+
+def demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.demand_shifts(history(spark, data_dir))
+
+
 # ------------------------------------------------------------ prices and revenue
 
 
@@ -440,6 +460,12 @@ def stream_sales_by_weather(spark: SparkSession, data_dir: str, root: str | None
     return streams.sales_by_weather_view(spark, root)
 
 
+def stream_silent_stores(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    root = root or run_folder(spark, "stream_silent_stores")
+    silent_stores.stream_silent_stores(_history_stream(spark, data_dir), root).awaitTermination()
+    return silent_stores.silent_stores_view(spark, root)
+
+
 def stream_merge_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_merge_increment")
     streams.start_snapshot_table(history(spark, data_dir), root)
