@@ -13,7 +13,10 @@ from pyspark.sql.window import Window
 from shelfwise.functions import exact_product, exact_ratio, feed_date, hundredths, month_start, store_region_label
 from shelfwise.functions.measures import exact_money
 from shelfwise.functions.sqltext import PRODUCT_PROFILE_CTE, STAR_CTES, cents, label, parsed, ratio
-from shelfwise.operators.pairs import SR
+from shelfwise.operators.pairs import SR, pair_day_state
+from shelfwise.operators.products import product_profile
+from shelfwise.operators.replenishment import OVERSTOCK_SQL, PAIR_STATE_SQL
+from shelfwise.sources.model import normalize
 
 
 def abc_classification(feed: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
@@ -130,6 +133,44 @@ def price_change_effect(feed: DataFrame, days: int = 28) -> DataFrame:
     )
 
 
+def markdown_plan(feed: DataFrame, sell_days: int = 28) -> DataFrame:
+    """The smallest price cut that lets stock which won't sell within ``sell_days`` days do so.
+
+    ``Response`` is the percent of sales that a category gains for each percent
+    off, a line through the origin fitted to its products' price changes. A
+    pair whose stock no cut from 1 to 99 percent would clear has no
+    ``Markdown_Pct`` and no ``New_Price``.
+    """
+    model = normalize(feed)
+    profile = product_profile(model.product).select("Product_ID", "Category")
+    changes = price_change_effect(feed).where(F.col("Sales_Change_Pct").isNotNull() & (F.col("Old_Price") > 0)).join(profile, "Product_ID", "left")
+    change = (F.col("New_Price") - F.col("Old_Price")).cast("double") * 100 / F.col("Old_Price").cast("double")
+    response = changes.groupBy("Category").agg((-F.sum(change * F.col("Sales_Change_Pct")) / F.sum(change * change)).alias("Response"))
+
+    day = feed_date("Date")
+    priced = feed.where(day.isNotNull() & F.col("Product_ID").isNotNull() & F.col("Price").isNotNull() & F.col("Units_Sold").isNotNull())
+    prices = priced.groupBy("Product_ID").agg(F.max(F.struct(day.alias("day"), "Price")).getField("Price").alias("Price"))
+
+    sold = F.greatest(F.col("sold"), F.lit(0)) * sell_days
+    stock = F.col("Latest_Stock") * F.col("days")
+    over = (stock > F.col("sold") * 7) & (F.col("Latest_Stock") > 0) & (stock > sold)
+    pairs = pair_day_state(model).where(F.col(SR).isNotNull() & F.col("Product_ID").isNotNull() & over)
+    rows = pairs.join(profile, "Product_ID", "left").join(prices, "Product_ID", "left")
+    known = rows.join(response.withColumnRenamed("Category", "of"), F.col("Category").eqNullSafe(F.col("of")), "left")
+    enough = F.filter(F.sequence(F.lit(1), F.lit(99)), lambda cut: sold * (1 + F.col("Response") * cut / 100) >= stock)
+    planned = known.withColumn("Markdown_Pct", F.get(enough, F.lit(0)))
+    return planned.select(
+        SR,
+        "Product_ID",
+        "Latest_Stock",
+        "Category",
+        "Response",
+        "Price",
+        "Markdown_Pct",
+        F.round(F.col("Price") * (100 - F.col("Markdown_Pct")) / 100, 2).cast("decimal(7,2)").alias("New_Price"),
+    )
+
+
 # Revenue classes; each product is compared with all that earn more.
 ABC_CLASSIFICATION_SQL = f"""
 WITH labels AS (SELECT DISTINCT Store_ID, {label()} AS sr FROM inventory_forecasting WHERE {label()} IS NOT NULL),
@@ -190,3 +231,29 @@ SELECT p AS Product_ID, d AS Change_Date, old AS Old_Price, price AS New_Price,
        {ratio("a", "na", 4)} AS Units_After,
        CASE WHEN b > 0 THEN {ratio("100 * (a * nb - b * na)", "b * na", 2)} END AS Sales_Change_Pct
 FROM sales"""
+
+# Price cuts for overstock, trying each percentage; responses are unrounded doubles.
+MARKDOWN_PLAN_SQL = f"""{PAIR_STATE_SQL},
+{PRODUCT_PROFILE_CTE},
+response AS (
+    SELECT Category, -sum(p * s) / sum(p * p) AS r FROM (
+        SELECT Category, 100 * (New_Price::DOUBLE - Old_Price) / Old_Price AS p, Sales_Change_Pct AS s
+        FROM ({PRICE_CHANGE_EFFECT_SQL}) LEFT JOIN profile USING (Product_ID) WHERE Sales_Change_Pct IS NOT NULL AND Old_Price > 0
+    ) GROUP BY ALL
+),
+prices AS (
+    SELECT Product_ID, max({{'d': {parsed()}, 'p': Price}}).p AS price FROM feed
+    WHERE {parsed()} IS NOT NULL AND Price IS NOT NULL AND Units_Sold IS NOT NULL GROUP BY ALL
+),
+pairs AS (
+    SELECT st.*, p.Category, r, price FROM ({OVERSTOCK_SQL}) o JOIN st ON st.sr = o.Store_Region_ID AND st.Product_ID = o.Product_ID
+    LEFT JOIN profile p ON p.Product_ID = st.Product_ID LEFT JOIN response ON response.Category IS NOT DISTINCT FROM p.Category
+    LEFT JOIN prices ON prices.Product_ID = st.Product_ID
+    WHERE st.Latest_Stock > 0 AND st.Latest_Stock * days > 28 * greatest(sold, 0)
+),
+cuts AS (
+    SELECT *, (SELECT min(m) FROM range(1, 100) t(m) WHERE 28 * greatest(sold, 0) * (1 + r * m / 100) >= Latest_Stock * days) AS cut FROM pairs
+)
+SELECT sr AS Store_Region_ID, Product_ID, Latest_Stock, Category, r AS Response, price AS Price, cut::INTEGER AS Markdown_Pct,
+       round(price * (100 - cut)::DECIMAL(5,0) * 0.01, 2)::DECIMAL(7,2) AS New_Price
+FROM cuts"""

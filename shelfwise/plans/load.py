@@ -95,6 +95,12 @@ def load_keyed_model(feed: DataFrame, path: str) -> DataFrame:
     return denormalised(written)
 
 
+def written(table: DataFrame, path: str) -> DataFrame:
+    """Write ``table`` to the new folder ``path`` and return it read back."""
+    table.write.mode("errorifexists").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def write_orders(plan: DataFrame, path: str) -> DataFrame:
     """Write orders to a folder for each supplier under ``path``; those without a known one go to ``ordered=false``."""
     foldered = plan.withColumn("ordered", F.col("Supplier_Code").isNotNull()).withColumn("supplier", F.col("Supplier_Code"))

@@ -17,6 +17,7 @@ from shelfwise.operators import (
     efficiency,
     forecasting,
     movers,
+    next_month,
     planning,
     pricing,
     quality,
@@ -412,6 +413,12 @@ def demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_shifts(history(spark, data_dir))
 
 
+def next_month_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the model of monthly sales, write the forecasts of all levels, return them read back."""
+    folder = run_folder(spark, "next_month_demand")
+    return load.written(next_month.next_month_demand(history(spark, data_dir), f"{folder}/model"), f"{folder}/forecasts")
+
+
 # ------------------------------------------------------------ prices and revenue
 
 
@@ -427,6 +434,11 @@ def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.price_change_effect(history(spark, data_dir))
 
 
+def markdown_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the proposed price cuts and return them read back."""
+    return load.written(pricing.markdown_plan(history(spark, data_dir)), f"{run_folder(spark, 'markdown_plan')}/markdowns")
+
+
 # ------------------------------------------------------------ streams
 # With the ``root`` of an earlier run, a stream goes on where that one stopped.
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from shelfwise.operators import planning, pricing
 from shelfwise.plans import load, runs
 from shelfwise.session import run_folder
 from shelfwise.sources.feed import FEED_SCHEMA, TERMS_SCHEMA
 from shelfwise.sources.model import normalize
 
+from .sqlcheck import duck
 from .tables import feed_rows, write_tables
 
 
@@ -86,3 +89,15 @@ def test_nightly_update(spark):
     for rows in ([], delivery):
         again = runs.nightly_dashboard_update(spark, write_tables(spark, [*history, *delivery], rows))
         assert again.where("Rows_Changed > 0 OR Rows_Before != Rows_After").isEmpty()
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "sf0.01", "odd"])
+def test_markdowns_match_sql(spark, data_root, dataset):
+    """Responses are unrounded, so they may differ in the last digits."""
+    folder = f"{data_root}/{dataset}"
+    found = {(r[0], r[1]): tuple(r)[2:] for r in runs.markdown_plan(spark, folder).collect()}
+    expected = {(r[0], r[1]): r[2:] for r in duck(folder).execute(pricing.MARKDOWN_PLAN_SQL).fetchall()}
+    assert found.keys() == expected.keys() and found
+    for key, row in expected.items():
+        assert found[key][:2] + found[key][3:] == row[:2] + row[3:], key
+        assert found[key][2] == pytest.approx(row[2])
