@@ -33,6 +33,7 @@ from shelfwise.plans import load, report
 from shelfwise.streaming import feed_stream as streams
 from shelfwise.streaming import silent_stores
 from shelfwise.session import run_folder
+from shelfwise.sources import dated_model
 from shelfwise.sources.feed import (
     FACT_SCHEMA,
     PRODUCT_SCHEMA,
@@ -312,6 +313,13 @@ def load_keyed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_keyed_model(history(spark, data_dir), f"{run_folder(spark, 'load_keyed_model')}/model")
 
 
+def load_dated_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the history, then merge the later delivery into the written model."""
+    folder = run_folder(spark, "load_dated_model")
+    dated_model.load_dated_model(history(spark, data_dir), f"{folder}/loaded")
+    return dated_model.merge_delivery(increment(spark, data_dir), f"{folder}/loaded", f"{folder}/merged")
+
+
 def append_feed_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'append_feed_increment')}/model"
     load.load_star_schema(history(spark, data_dir), path)
