@@ -49,7 +49,7 @@ from shelfwise.operators.seasonality import (
     STORE_SALES_BY_WEATHER_SQL,
     TOP_PRODUCT_BY_MONTH_SQL,
 )
-from shelfwise.plans.load import row_counts, write_latest_snapshots
+from shelfwise.plans.load import row_counts, write_latest_snapshots, written
 from shelfwise.sources.model import StarModel, normalize
 
 # The twenty analytics in report order, each with its default parameters.
@@ -137,16 +137,19 @@ def update_dashboard(current: DataFrame, increment: DataFrame, root: str) -> Dat
     """Merge a delivery into the current snapshots, refresh the dashboard, and tell what changed.
 
     ``current`` has one row per snapshot. The dashboard under ``root`` is built
-    from it, then replaced as a whole by one built from the merged snapshots,
-    which are written to a new folder under ``root/snapshots``. Merging a
+    from it, then replaced as a whole by one built from the merged snapshots.
+    Both are written to new folders under ``root/snapshots``. Merging a
     delivery again changes nothing. Returns for each table ``table_name``,
     ``Rows_Before``, ``Rows_After`` and ``Rows_Changed``: rows that the earlier
     table has no equal of.
     """
     spark = current.sparkSession
+    snapshots = f"{root.rstrip('/')}/snapshots"
+    # Written once, so that the eight tables don't each work it out again.
+    current = written(current, f"{snapshots}/{uuid.uuid4().hex}")
     refresh_dashboard(normalize(current), root)
     before = current_dashboard_folder(spark, root)
-    merged = write_latest_snapshots(current, increment, f"{root.rstrip('/')}/snapshots/{uuid.uuid4().hex}")
+    merged = write_latest_snapshots(current, increment, f"{snapshots}/{uuid.uuid4().hex}")
     refresh_dashboard(normalize(merged), root)
     after = current_dashboard_folder(spark, root)
     return reduce(DataFrame.unionByName, (_changes(spark, name, f"{before}/{name}", f"{after}/{name}") for name in DASHBOARD_TABLES))

@@ -233,6 +233,11 @@ def slice_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return slicing.slice_sales(model(spark, data_dir), slices(spark, data_dir))
 
 
+def newest_slice_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drill-down of what the filter saved last keeps, as the dashboard opens on it."""
+    return revenue.drilldown(slicing.newest_slice(model(spark, data_dir), slices(spark, data_dir)))
+
+
 def slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return slice_cards.slice_kpis(model(spark, data_dir), slices(spark, data_dir))
 

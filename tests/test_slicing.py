@@ -51,3 +51,11 @@ def test_sliced_model_keeps_only_matching_facts(spark):
     assert units(categories=["Food"]) == [5, 7]
     assert units(start=dt.date(2023, 1, 11)) == [0, 2, 3, 5]
     assert units(stores=["S1"], categories=["Food"], end=dt.date(2023, 1, 11)) == [5]
+
+
+def test_drilldown_of_the_newest_filter(spark):
+    saved = [(i, "made up", ["S1"], None, [kept], None, None, dt.datetime(2023, 2, day)) for i, (kept, day) in enumerate([("Toys", 1), ("Food", 3), ("Toys", 2)])]
+    found = runs.newest_slice_drilldown(spark, write_tables(spark, feed_rows(FEED), slices=saved)).collect()
+    assert {(r.Level, r.Product_ID, r.Total_Sales) for r in found} == {(0, None, 12), (1, None, 12), (2, None, 12), (3, None, 12), (4, "P2", 12)}
+    everything = runs.newest_slice_drilldown(spark, write_tables(spark, feed_rows(FEED)))
+    assert everything.where("Level = 0").first().Total_Sales == 18
