@@ -7,13 +7,13 @@ the first length of which any is known decides.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,8 @@ UNDETERMINED = "und"
 #: Lengths of n-grams, in the order in which they are tried. A word's ends count as a character.
 GRAMS = (5, 4, 3, 2, 1)
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Letters with the marks that combine with them, such as the vowel signs of Hindi. Number signs are no letters.
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 _SPARE = 200_000
 
 

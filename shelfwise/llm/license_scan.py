@@ -23,6 +23,9 @@ BANDS, ROWS = 64, 2
 #: Shingles of all notices together that tasks hold in memory.
 MOST_SHINGLES = 2_000_000
 
+# Marks inside the identifier of an SPDX tag. They are replaced by a letter that no identifier has.
+_IN_IDENTIFIER = r"(?<=spdx-license-identifier:\s{0,9}[a-z0-9.+-]{1,60})(?:[.-](?=[a-z0-9])|\+)"
+
 #: Short notices that name a licence, by its identifier in the SPDX list.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -54,9 +57,11 @@ WORDINGS = [
     ("BSD-3-Clause", "under the 3-Clause BSD License"),
     ("MPL-2.0", "under the Mozilla Public License 2.0"),
     ("MPL-2.0", "under the Mozilla Public License, Version 2.0"),
-    ("Unlicense", "released into the public domain"),
+    ("LicenseRef-Public-Domain", "released into the public domain"),
+    ("LicenseRef-Public-Domain", "placed in the public domain"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     *((f"{short}-{version}.0-{which}", f"{start}{name} {tail}") for short, name in (("GPL", "GNU General Public License"), ("LGPL", "GNU Lesser General Public License"), ("AGPL", "GNU Affero General Public License")) for version in (2, 3) if (short, version) not in {("LGPL", 2), ("AGPL", 2)} for which, start, tail in (("or-later", "under the terms of the ", f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version"), ("only", "", f"version {version}"), ("only", "", f"v{version}.0"))),
+    *((f"{short}-{version}-or-later", f"{name} {number} {tail}") for short, name, versions in (("GPL", "GNU General Public License", ("2.0", "3.0")), ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")), ("AGPL", "GNU Affero General Public License", ("3.0",))) for version in versions for number in (f"version {version.removesuffix('.0')}", f"v{version}") for tail in ("or later", "or any later version", "or (at your option) any later version")),
     ("LGPL-2.1-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"),
     ("LGPL-2.1-only", "GNU Lesser General Public License, version 2.1"),
     *((f"CC-{short}-{version}", f"Creative Commons {name} {version} {where}") for short, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")) for version, where in (("4.0", "International"), ("3.0", "Unported"))),
@@ -123,7 +128,10 @@ def find_licenses(docs: DataFrame, templates: DataFrame, percent: int = 80) -> D
 
 
 def _words(text: str) -> Column:
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    # The identifier in an SPDX tag is one word, so that no other one starts alike.
+    whole = F.when(F.contains(lower, F.lit("spdx-license-identifier")), F.regexp_replace(lower, _IN_IDENTIFIER, "ǀ")).otherwise(lower)
+    return F.filter(F.split(whole, r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def _shingles(text: str, lengths: list[int]) -> Column:

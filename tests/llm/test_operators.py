@@ -190,7 +190,13 @@ def test_usual_licence_wordings_and_texts(spark):
         ("LGPL-3.0-or-later", header.format("Lesser General Public License")),
         ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"),
         ("CC-BY-SA-4.0", "Shared under CC BY-SA 4.0"),
-        *((name, f"one two three {text[name]}") for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0-only")),
+        ("GPL-3.0-or-later", "GNU General Public License version 3 or later"),
+        ("GPL-2.0-or-later", "GNU General Public License version 2 or any later version"),
+        ("GPL-2.0-only", "GNU General Public License version 2, as is"),
+        ("LicenseRef-Public-Domain", "This map was released into the public domain by the Census Bureau"),
+        (None, "SPDX-License-Identifier: MIT-0"),
+        ("MIT", "SPDX-License-Identifier: MIT. It-is-short"),
+        *((name, f"one two three {text[name]}") for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0-only", "Unlicense")),
         (None, "all rights are reserved"),
     ]
     found = find_licenses(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string"), notices(spark))
@@ -207,6 +213,15 @@ def test_languages(spark, docs, empty):
     assert identify(docs, fit_languages(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_letters_of_any_script(spark):
+    """Number signs are no letters, and vowel signs belong to their word."""
+    train = spark.createDataFrame([("the cat ½", "en"), ("हिन्दी में लिखा", "hi")], "text string, lang string")
+    model = fit_languages(train)
+    assert model.words.keys() == {"the", "cat", "हिन्दी", "में", "लिखा"}
+    tested = spark.createDataFrame([(1, "½ ²"), (2, "①"), (3, "\u0301"), (4, "हिन्दी")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify(tested, model).collect()} == {1: "und", 2: "und", 3: "und", 4: "hi"}
+
+
 def test_copies_do_not_shrink_the_training_sample(spark):
     words = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(100, 120)]
     train = spark.createDataFrame([(w, "en") for w in words], "text string, lang string")
