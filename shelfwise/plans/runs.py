@@ -239,7 +239,8 @@ def newest_slice_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slice_cards.slice_kpis(model(spark, data_dir), slices(spark, data_dir))
+    folder = run_folder(spark, "slice_kpis")
+    return slice_cards.slice_kpis(model(spark, data_dir), slices(spark, data_dir), keep=lambda table, name: load.written(table, f"{folder}/{name}"))
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
