@@ -65,7 +65,9 @@ def test_cover_has_every_offset():
 
 
 def test_repeated_passages(docs, texts, empty):
-    order = lambda i: 1 << 62 if i is None else i
+    def order(i: int | None) -> int:
+        return 1 << 62 if i is None else i
+
     first: dict[tuple, int] = {}
     for i, text in texts:
         words = (text or "").split()
