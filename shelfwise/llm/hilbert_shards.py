@@ -20,6 +20,8 @@ from shelfwise.llm.storage import stored
 BITS = 4
 #: Equal texts stay in one shard unless they take more than this part of it.
 GROUP_SHARE = 0.02
+#: Rows of one text that are numbered in one task.
+GROUP_ROWS = 1_000_000
 
 
 def assign_shards(docs: DataFrame, columns: tuple[str, ...] = ("lang", "source", "n_chars"), shards: int = 16) -> DataFrame:
@@ -32,7 +34,8 @@ def assign_shards(docs: DataFrame, columns: tuple[str, ...] = ("lang", "source",
 
     A null text counts as empty; nulls in the columns come first. Equal texts
     lie together on the curve and in one shard, except for groups of more than
-    ``GROUP_SHARE`` of a shard, which may be cut. Ties go by id.
+    ``GROUP_SHARE`` of a shard or ``GROUP_ROWS`` rows, which the end of a shard
+    may cut. Ties go by id.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", *columns, (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
@@ -40,10 +43,10 @@ def assign_shards(docs: DataFrame, columns: tuple[str, ...] = ("lang", "source",
 
     total = rows.agg(F.sum("size")).first()[0] or 0
     part = max(1, int(total / shards * GROUP_SHARE))
-    groups = rows.groupBy("text_hash").agg(F.min("cell").alias("cell"), F.sum("size").alias("bytes"))
-    large = stored(groups.where(F.col("bytes") > part).select("text_hash", F.ceil(F.col("bytes") / part).alias("parts")), "large-text-groups")
-    # their number is bounded: shards / GROUP_SHARE
-    rows = rows.join(F.broadcast(large), "text_hash", "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("doc_id"), "parts"), F.lit(0)))
+    groups = rows.groupBy("text_hash").agg(F.min("cell").alias("cell"), F.greatest(F.ceil(F.sum("size") / part), F.ceil(F.count("*") / GROUP_ROWS)).alias("parts"))
+    large = stored(groups.where("parts > 1").select("text_hash", "parts", F.col("cell").alias("group_cell")), "large-text-groups")
+    # their number is bounded: shards / GROUP_SHARE, and one for each GROUP_ROWS rows
+    rows = rows.join(F.broadcast(large), "text_hash", "left").withColumns({"part": F.coalesce(F.pmod(F.xxhash64("doc_id"), "parts"), F.lit(0)), "cell": F.coalesce("group_cell", "cell")})
 
     pieces = rows.groupBy("text_hash", "part").agg(F.min("cell").alias("cell"), F.sum("size").alias("bytes"), F.count("*").alias("n"))
     placed = _running(_on_curve(pieces, columns), ["curve", "text_hash", "part"])
@@ -58,19 +61,26 @@ def assign_shards(docs: DataFrame, columns: tuple[str, ...] = ("lang", "source",
 
 def _cell(rows: DataFrame, columns: tuple[str, ...]) -> Column:
     """The grid cell of a row: ranges that hold about as many rows each."""
-    types = dict(rows.dtypes)
-    values = [_number(F.col(c), types[c]) for c in columns]
+    strings = {c for c, kind in rows.dtypes if kind == "string"}
     cuts = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    bounds = rows.agg(*(F.percentile_approx(v, cuts).alias(f"c{i}") for i, v in enumerate(values))).first()
-    at = [F.when(v.isNull(), 0).otherwise(sum((F.when(v > b, 1).otherwise(0) for b in sorted(set(bound or ()))), F.lit(0))) for v, bound in zip(values, bounds, strict=True)]
-    return reduce(lambda cell, x: cell * (1 << BITS) + x, at)
+    numbers = rows.agg(F.lit(0), *(F.percentile_approx(F.col(c).cast("double"), cuts).alias(c) for c in columns if c not in strings)).first()
 
+    def place(column: str) -> Column:
+        if column in strings:
+            above = [F.col(column) >= b for b in _range_starts(rows, column)]
+        else:
+            above = [F.col(column).cast("double") > b for b in sorted(set(numbers[column] or ()))]
+        return F.when(F.col(column).isNull(), 0).otherwise(sum((x.cast("int") for x in above), F.lit(0)))
 
-def _number(value: Column, kind: str) -> Column:
-    """A number in the order of the values; for strings, of their first seven bytes."""
-    if kind != "string":
-        return value.cast("double")
-    return F.conv(F.rpad(F.substring(F.hex(value.cast("binary")), 1, 14), 14, "0"), 16, 10).cast("long")
+    return reduce(lambda cell, x: cell * (1 << BITS) + x, map(place, columns))
+
+
+def _range_starts(rows: DataFrame, column: str) -> list[str]:
+    """The smallest string of each range but the first. Whole strings are put in order, so it doesn't matter how alike they begin."""
+    values = _running(rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"), F.lit(0).alias("bytes")), [column])
+    total = values.agg(F.sum("n")).first()[0] or 1
+    ranges = values.groupBy(F.floor(F.col("n_before") * (1 << BITS) / total)).agg(F.min(column).alias("start"))
+    return sorted((r.start for r in ranges.collect()), key=str.encode)[1:]
 
 
 def _on_curve(pieces: DataFrame, columns: tuple[str, ...]) -> DataFrame:
