@@ -10,6 +10,7 @@ up as they are.
 
 from __future__ import annotations
 
+from functools import reduce
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from shelfwise.llm.storage import stored
 SHINGLE = 5
 #: A window and a notice of similarity s share a band with probability 1 - (1 - s ** ROWS) ** BANDS: over 0.9999 from 0.4 on.
 BANDS, ROWS = 64, 2
-#: Shingles of all notices together that tasks hold in memory.
+#: Shingles of notices that tasks hold in memory at a time. More are searched for in several passes.
 MOST_SHINGLES = 2_000_000
 
 # Marks inside the identifier of an SPDX tag. They are replaced by a letter that no identifier has.
@@ -101,11 +102,11 @@ def find_licenses(docs: DataFrame, templates: DataFrame, percent: int = 80) -> D
     span = F.when(F.size("shingles") == 1, 1).otherwise(F.pow(2, F.ceil(F.log2(F.size("shingles") * 1.25)))).cast("long")
     known = stored(known.select("license_id", "shingles", span.alias("span"), F.xxhash64("license_id", "shingles").alias("notice_id")), "licence-notices")
     wanted = known.select("span", F.explode("shingles").alias("shingle")).distinct()
-    if (n := wanted.count()) > MOST_SHINGLES:
-        raise ValueError(f"the notices have {n} shingles; search for at most {MOST_SHINGLES} at a time")
+    passes = -(-wanted.count() // MOST_SHINGLES) or 1
 
     each = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), F.inline(_shingles("text", lengths)))
-    met = each.join(F.broadcast(wanted), "shingle")
+    parts = [each.join(F.broadcast(wanted.where(F.pmod("shingle", F.lit(passes)) == k)), "shingle") for k in range(passes)]
+    met = parts[0] if passes == 1 else reduce(DataFrame.union, (stored(part, "licence-passes") for part in parts))
     block = F.floor(F.col("at") / F.col("span"))
     windows = met.select("doc_id", "key", "span", "at", "shingle", F.explode(F.when(F.col("span") == 1, F.array(block)).otherwise(F.array(block - 1, block))).alias("window"))
     windows = stored(windows.groupBy("doc_id", "key", "span", "window").agg(F.collect_set("shingle").alias("shingles"), F.min("at").alias("at")), "licence-windows")
@@ -113,8 +114,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame, percent: int = 80) -> D
     def keys(rows: DataFrame) -> DataFrame:
         return rows.select("*", F.explode(F.when(F.col("span") == 1, F.col("shingles")).otherwise(_bands("shingles"))).alias("band"))
 
-    retrieved = keys(windows).join(F.broadcast(keys(known).select("span", "band", "notice_id")), ["span", "band"]).drop("span", "band")
-    compared = retrieved.join(F.broadcast(known.select("notice_id", "license_id", F.col("shingles").alias("notice"))), "notice_id")
+    retrieved = keys(windows).join(keys(known).select("span", "band", "notice_id"), ["span", "band"]).drop("span", "band")
+    compared = retrieved.join(known.select("notice_id", "license_id", F.col("shingles").alias("notice")), "notice_id")
     compared = compared.select("doc_id", "key", "notice_id", "license_id", "at", F.array_intersect("shingles", "notice").alias("matched"), F.size("notice").alias("size"))
     found = compared.where(F.size("matched") * 100 >= percent * F.col("size"))
     best = found.groupBy("doc_id", "key", "notice_id", "license_id").agg(F.max_by(F.struct("matched", (F.size("matched") / F.col("size")).alias("contained")), F.size("matched")).alias("best"), F.min("at").alias("at"))
