@@ -26,18 +26,42 @@ GRAMS = (5, 4, 3, 2, 1)
 
 # Letters with the marks that combine with them, such as the vowel signs of Hindi. Number signs are no letters.
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
-_SPARE = 200_000
+#: Most unseen words that a task remembers, and the most bytes that their scores take.
+_SPARE, _SPARE_BYTES = 200_000, 64 << 20
+
+
+@dataclass(frozen=True)
+class Scores:
+    """Logarithms of the smoothed frequencies of entries in each language.
+
+    Only the languages that an entry occurs in are held, so the size doesn't
+    grow with entries times languages. Entry ``i`` has the places ``starts[i]``
+    to ``starts[i + 1]`` of ``langs`` and ``gains``, which are added to the
+    scores of an ``absent`` entry.
+    """
+
+    starts: np.ndarray
+    langs: np.ndarray
+    gains: np.ndarray
+    absent: np.ndarray
+
+    def total(self, entries: np.ndarray) -> np.ndarray:
+        """The sum of the entries' scores in each language."""
+        ends = self.starts[entries + 1]
+        sizes = ends - self.starts[entries]
+        at = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        return len(entries) * self.absent + np.bincount(self.langs[at], self.gains[at], len(self.absent))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Logarithms of the frequencies of words and n-grams: a column for each language."""
+    """Known words and n-grams with their numbers, and the scores of each number."""
 
     languages: list[str]
     words: dict[str, int]
-    word_scores: np.ndarray
+    word_scores: Scores
     grams: dict[str, int]
-    gram_scores: np.ndarray
+    gram_scores: Scores
 
 
 def fit_languages(labelled: DataFrame, texts_per_language: int = 5_000, words: int = 200_000, grams: int = 200_000) -> LanguageModel:
@@ -97,41 +121,48 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return stored(each.orderBy(F.desc("total"), "word").limit(limit), "frequent-entries")
 
 
-def _scores(entries: DataFrame, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
-    """The number of each entry, and the logarithms of its smoothed frequency in each language."""
-    rows = entries.select("word", *(F.coalesce(F.element_at("by", F.lit(lang)), F.lit(0)) for lang in languages)).collect()
-    found = np.array([r[1:] for r in rows], np.float64).reshape(len(rows), len(languages))
-    return {r.word: i for i, r in enumerate(rows)}, np.log((found + 0.5) / (found.sum(axis=0) + 0.5 * len(rows) + 1))
+def _scores(entries: DataFrame, languages: list[str]) -> tuple[dict[str, int], Scores]:
+    """The number of each entry, and the scores of all. Half an occurrence is added to each count."""
+    rows = entries.select("word", "by").collect()
+    number = {lang: i for i, lang in enumerate(languages)}
+    langs = np.array([number[lang] for r in rows for lang in r.by], np.int32)
+    counts = np.array([n for r in rows for n in r.by.values()], np.float64)
+    starts = np.cumsum([0, *(len(r.by) for r in rows)])
+    totals = np.bincount(langs, counts, len(languages)) + 0.5 * len(rows) + 1
+    return {r.word: i for i, r in enumerate(rows)}, Scores(starts, langs, np.log(2 * counts + 1), np.log(0.5 / totals))
 
 
 class _Scorer(dict):
-    """Row of each word in a table of scores; scores of unseen words are worked out when met and kept for a while."""
+    """Number of each word; scores of unseen words are worked out when met and kept for a while."""
 
     def __init__(self, model: LanguageModel) -> None:
         super().__init__(model.words)
         self.model, self.known = model, len(model.words)
-        self.table = np.concatenate((model.word_scores, np.zeros((_SPARE, len(model.languages)))))
+        self.unseen = np.zeros((min(_SPARE, _SPARE_BYTES // (8 * max(1, len(model.languages)))), len(model.languages)))
         self.next = self.known
 
     def __missing__(self, word: str) -> int:
         row, self[word] = self.next, self.next
-        self.table[row] = self._by_grams(f" {word} ")
+        self.unseen[row - self.known] = self._by_grams(f" {word} ")
         self.next += 1
         return row
 
     def _by_grams(self, word: str) -> np.ndarray:
         for size in GRAMS:
             if found := [g for i in range(len(word) - size + 1) if (g := self.model.grams.get(word[i : i + size])) is not None]:
-                return self.model.gram_scores[found].mean(axis=0)
+                return self.model.gram_scores.total(np.array(found)) / len(found)
         return np.zeros(len(self.model.languages))
 
     def of(self, words: list[str]) -> np.ndarray:
-        if self.next + len(words) > len(self.table):
+        room = len(self.unseen)
+        if self.next - self.known + len(words) > room:
             self.clear()
             self.__init__(self.model)
-            if len(words) > _SPARE:
-                return sum(self.of(words[i : i + _SPARE]) for i in range(0, len(words), _SPARE))
-        return self.table[np.fromiter(map(self.__getitem__, words), np.int64, len(words))].sum(axis=0)
+            if len(words) > room:
+                return sum(self.of(words[i : i + room]) for i in range(0, len(words), room))
+        found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        known = found < self.known
+        return self.model.word_scores.total(found[known]) + self.unseen[found[~known] - self.known].sum(axis=0)
 
 
 def _predict(model: LanguageModel):
