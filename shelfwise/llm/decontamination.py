@@ -11,15 +11,18 @@ it, their first pair narrows these down, and the words are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.storage import stored
+
 #: ASCII characters other than letters and digits part words; A-Z counts as a-z.
 _FOLD = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256)).lower()
-#: Bytes of item texts that one pass holds as tables in each task.
-SLICE = 32 << 20
+#: Bytes of item texts that one pass searches for. Their tables take about 150 times that in each Python worker.
+SLICE = 4 << 20
 
 
 def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
@@ -38,14 +41,16 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     id are never found.
 
     A benchmark of more than ``SLICE`` bytes is searched for in several passes.
+    Each is written before the next begins, so that only one slice of the
+    benchmark is in memory at a time.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // SLICE) or 1
     carried = docs.select(F.struct("*").alias("row"), F.col("text").cast("binary").alias("text"), F.lit(None).cast("binary").alias("hits"), F.lit(None).cast("array<string>").alias("items"))
     for k in range(passes):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).where("item_id IS NOT NULL AND text IS NOT NULL")
-        items = [(str(i), bytes(t)) for i, t in part.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).collect()]
-        carried = carried.mapInArrow(_search(items, window, last=k == passes - 1), carried.schema)
+        items = tuple((str(i), bytes(t)) for i, t in part.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).collect())
+        carried = (stored(carried, "benchmark-passes") if k else carried).mapInArrow(_search(items, window, last=k == passes - 1), carried.schema)
     n_words, n_hit = F.length("hits").cast("long"), F.length(F.replace(F.col("hits").cast("string"), F.lit("0"), F.lit(""))).cast("long")
     made = {"n_words": n_words, "n_hit": n_hit, "items": F.col("items"), "contaminated": (n_hit > 0) & (100 * n_hit >= percent * n_words)}
     return carried.select(*(F.col("row").getField(c).alias(c) for c in docs.columns if c not in made), *(c.alias(n) for n, c in made.items()))
@@ -87,7 +92,9 @@ class ShiftTable:
             end += ahead
 
 
-def _tables(items: list[tuple[str, bytes]], window: int) -> list[ShiftTable]:
+@lru_cache(maxsize=1)
+def _tables(items: tuple[tuple[str, bytes], ...], window: int) -> list[ShiftTable]:
+    """Kept by a Python worker for its later tasks."""
     tables: dict[int, ShiftTable] = {}
     for item, text in items:
         words = words_of(text)
@@ -97,7 +104,7 @@ def _tables(items: list[tuple[str, bytes]], window: int) -> list[ShiftTable]:
     return list(tables.values())
 
 
-def _search(items: list[tuple[str, bytes]], window: int, last: bool):
+def _search(items: tuple[tuple[str, bytes], ...], window: int, last: bool):
     """Adds the words inside passages of ``items``, as a 0 or 1 for each word, and the items found; the last pass drops the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
