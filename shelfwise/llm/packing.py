@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm.storage import stored
+from shelfwise.llm.words import Remembered
 
-#: Words whose ids a task remembers.
-REMEMBERED = 1_000_000
+#: Bytes of words and their ids that a Python worker remembers.
+REMEMBERED = 200 << 20
 #: Tasks whose last open windows are merged by one task.
 MERGED = 256
 
@@ -57,10 +58,11 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096, open_wi
     return packed.where("task IS NULL").drop("task").union(merged)
 
 
-class WordIds(dict):
+class WordIds(Remembered):
     """Token ids of words as bytes, worked out when first asked for."""
 
     def __init__(self, tokenizer: str) -> None:
+        super().__init__(REMEMBERED)
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
         # byte-level vocabularies write bytes that don't print as characters from 256 on
@@ -78,11 +80,6 @@ class WordIds(dict):
             ids = [t.id for t in self.model.tokenize(letters.decode("latin-1").translate(self.names))]
         return self.keep(word, b"".join(i.to_bytes(_ID, "little") for i in ids))
 
-    def keep(self, word: bytes, ids: bytes) -> bytes:
-        if len(self) < REMEMBERED:
-            self[word] = ids
-        return ids
-
     def of(self, text: bytes | None) -> bytes:
         return b"".join(map(self.__getitem__, text.split())) if text else b""
 

@@ -17,18 +17,24 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.words import Remembered
+
 #: Stands for a space in vocabulary entries.
 SPACE = "▁"
 #: How far an unknown character scores below the worst entry.
 UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED = 1_000_000
+#: Bytes of text parts and their counts that a task remembers.
+REMEMBERED = 160 << 20
 
 
 def read_vocabulary(model_file: str) -> list[tuple[str, float]]:
-    """The entries of a sentencepiece model file and their scores."""
+    """The entries of a sentencepiece model file that text can match, and their scores.
+
+    Control marks such as ``<s>`` and the names of single bytes are no text.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
+    return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
 
 
 def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]]) -> DataFrame:
@@ -43,10 +49,11 @@ def count_tokens(docs: DataFrame, vocabulary: list[tuple[str, float]]) -> DataFr
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_count(vocabulary), "doc_id long, n_tokens long")
 
 
-class TokenCounter(dict):
+class TokenCounter(Remembered):
     """Number of tokens of each part of a text that no vocabulary entry crosses the ends of."""
 
     def __init__(self, vocabulary: list[tuple[str, float]]) -> None:
+        super().__init__(REMEMBERED)
         self.automaton = ahocorasick.Automaton()
         for piece, score in vocabulary:
             if piece:
@@ -57,10 +64,7 @@ class TokenCounter(dict):
         self.parts = re.compile(".+" if crossed else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
 
     def __missing__(self, part: str) -> int:
-        n = self._tokens(part)
-        if len(self) < _REMEMBERED:
-            self[part] = n
-        return n
+        return self.keep(part, self._tokens(part))
 
     def _tokens(self, part: str) -> int:
         score, tokens = [0.0] + [-np.inf] * len(part), [0] * (len(part) + 1)

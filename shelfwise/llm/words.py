@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Bytes that a dictionary takes for an entry besides the key and the value.
+_ENTRY = 100
 _BASE = 0x9E3779B97F4A7C13
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
@@ -44,6 +47,21 @@ def run_hashes(hashes: np.ndarray, size: int, base: int = _BASE) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
+class Remembered(dict):
+    """Results worked out before, as long as keys and results take at most ``limit`` bytes together."""
+
+    def __init__(self, limit: int) -> None:
+        super().__init__()
+        self.room = limit
+
+    def keep[K, V](self, key: K, value: V) -> V:
+        size = getsizeof(key) + getsizeof(value) + _ENTRY
+        if size <= self.room:
+            self.room -= size
+            self[key] = value
+        return value
+
+
 def text_key(text: str = "text", doc_id: str = "doc_id") -> Column:
     """A key that finds a document again after a shuffle; exact repeats of a row share it."""
     return F.xxhash64(F.col(doc_id), F.col(text))
