@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from shelfwise.llm import license_scan
+from shelfwise.llm import decontamination, hilbert_shards, license_scan
 from shelfwise.llm.decontamination import mark_benchmark_passages, words_of
 from shelfwise.llm.hilbert_shards import assign_shards, hilbert_index
 from shelfwise.llm.jaccard_join import drop_near_duplicates, near_duplicates
@@ -22,7 +22,8 @@ from shelfwise.llm.packing import WordIds, pack
 from shelfwise.llm.quality_votes import judge_quality
 from shelfwise.llm.quote_threads import thread_messages
 from shelfwise.llm.substring_dedup import COVER, PERIOD, drop_repeated_passages
-from shelfwise.llm.token_counts import TokenCounter, count_tokens
+from shelfwise.llm.token_counts import TokenCounter, count_tokens, read_vocabulary
+from shelfwise.llm.words import Remembered
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, row string"
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -104,7 +105,9 @@ def test_near_duplicates(docs, texts, empty):
     assert near_duplicates(empty).count() == 0
 
 
-def test_benchmark_passages(spark, docs, texts, empty):
+@pytest.mark.parametrize("size", [decontamination.SLICE, 100])
+def test_benchmark_passages(spark, docs, texts, empty, monkeypatch, size):
+    monkeypatch.setattr(decontamination, "SLICE", size)
     items = [(1, " ".join(prose(2, 30))), (2, "TWO"), (3, None), (4, ""), (5, "no-such words"), (2, "one, two!"), (None, "x")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     patterns = {}
@@ -173,6 +176,27 @@ def test_shards(docs, texts, empty):
     assert assign_shards(empty).count() == 0
 
 
+def test_shard_placement(spark, monkeypatch):
+    """Made-up pages whose sources begin alike; a third of the texts are empty, and the others come in pairs."""
+    monkeypatch.setattr(hilbert_shards, "GROUP_ROWS", 200)
+    rows = [(i, "" if i % 3 == 0 else f"{i // 6} {i % 3}" * (i // 6 % 40 + 1), f"https://example.org/{i // 6 % 64:02}", i // 6 * 7 % 1000) for i in range(6000)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    placed = assign_shards(pages, ("source", "n_chars"), shards=8).collect()
+    size, groups, sources = Counter(), {}, {}
+    text = {i: t for i, t, *_ in rows}
+    for r in placed:
+        size[r.shard] += r["size"]
+        groups.setdefault(text[r.doc_id], set()).add(r.shard)
+        if text[r.doc_id]:
+            sources.setdefault(r.shard, set()).add(r.source)
+    assert len(placed) == len(rows) and len(size) == 8
+    assert max(size.values()) < 1.05 * min(size.values())
+    assert all(len(shards) == 1 for t, shards in groups.items() if t)
+    assert all(len(found) <= 40 for found in sources.values())
+    for shard in size:
+        assert sorted(r.slot for r in placed if r.shard == shard) == list(range(sum(r.shard == shard for r in placed)))
+
+
 def test_licenses(spark, docs, empty):
     changed = NOTICES["BSD-3-Clause"].replace("binary", "object")
     rows = [(1, f"{' '.join(prose(1, 500))} {NOTICES['MIT'].upper()}. more"), (2, changed), (3, NOTICES["Apache-2.0"][:30]), (4, None)]
@@ -181,6 +205,15 @@ def test_licenses(spark, docs, empty):
     assert find_licenses(docs, notices(spark)).count() == find_licenses(empty, notices(spark)).count() == 0
 
 
+def test_licence_search_in_several_passes(spark, docs, monkeypatch):
+    templates = spark.createDataFrame(NOTICES.items(), "license_id string, text string")
+    rows = spark.createDataFrame([(i, f"one two {t}, three") for i, t in enumerate(NOTICES.values())], "doc_id long, text string")
+    at_once = result(find_licenses(rows, templates), "doc_id", "license_id", "contained", "first_word")
+    monkeypatch.setattr(license_scan, "MOST_SHINGLES", 30)
+    assert result(find_licenses(rows, templates), "doc_id", "license_id", "contained", "first_word") == at_once
+    assert {(i, name) for i, name, _, _ in at_once} == set(enumerate(NOTICES))
+
+
 def test_usual_licence_wordings_and_texts(spark):
     """Made-up documents around real licence wordings."""
     text = {f.stem: f.read_text() for f in (Path(license_scan.__file__).parent / "licence_texts").iterdir()}
@@ -242,6 +275,19 @@ def test_token_counts(docs, texts, empty):
     assert count_tokens(empty, vocabulary).count() == 0
 
 
+def test_control_marks_are_plain_text():
+    counter = TokenCounter(read_vocabulary(f"{TOKENIZERS}/piece_bpe_32k.model"))
+    assert counter.of("<s>") > 1 and counter.of("<0x41>") > 1
+
+
+def test_remembered_results_stay_within_their_bytes():
+    held = Remembered(1000)
+    assert held.keep("x" * 2000, 1) == 1 and not held
+    for i in range(100):
+        held.keep(f"word {i}", i)
+    assert 0 < len(held) < 10 and held["word 0"] == 0
+
+
 def test_threads(spark):
     """2 and 3 answer 1, 4 answers 3; 5 quotes what two messages wrote and answers the later, 6 quotes only what is lost."""
     rows = [(1, "Is the Store open?\n\nBye"), (2, "> is the store  open?\n\nYes"), (3, "> Is the\n> Store open?\nNo way"), (4, ">> Is the Store open?\n> No way\nPity\n\nBye"), (5, "> Bye\nWhat?"), (6, "> lost\nHm"), (7, None), (7, "")]
