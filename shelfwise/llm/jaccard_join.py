@@ -10,9 +10,14 @@ distances differ, and pivots work:
 
 1. The region's most central document is its pivot. Every document within the
    threshold of it is linked to it, and needs no comparison with others there.
-2. The rest are compared with the documents that the triangle inequality
+2. A region that is still too large gets several pivots, and each document goes
+   to the nearest. By the triangle inequality, a document can be linked into
+   another pivot's part only if that pivot is farther by twice the threshold at
+   most; it is copied there. The parts are regions of their own and are split
+   again until they are small enough.
+3. The rest are compared with the documents that the triangle inequality
    leaves: those whose distance to the pivot differs by the threshold at most.
-   Large regions are dealt out in blocks of bounded size for this.
+   Regions that pivots can't split are dealt out in blocks of bounded size.
 
 Documents with equal sets are one node throughout, however many there are, and
 no step makes a row for each pair in a group.
@@ -34,8 +39,12 @@ from shelfwise.llm.words import run_hashes, text_key, word_hashes
 
 #: Part of all shingles, chosen by hash, whose frequencies are counted. Any part gives the same links.
 COUNTED = 0.3
-#: Shingles of one block of a region that a task holds in memory.
-BLOCK = 2_000_000
+#: Shingles of a region, or of a block of it, that one task compares.
+BLOCK = 250_000
+#: Pivots of a region that is larger.
+PIVOTS = 8
+#: A part that holds more than this share of its region's shingles isn't split again.
+SPLIT = 0.8
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -150,18 +159,73 @@ def _links(source: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
     placed = members.join(pivots, "region").select("region", "node", "shingles", F.col("pivot.node").alias("pivot"), F.col("pivot.shingles").alias("pivot_shingles"))
     placed = stored(placed.mapInArrow(_distances(percent), "region long, node long, pivot long, size long, distance double, linked boolean"), "pivot-distances")
 
-    open_regions = placed.groupBy("region").agg(
-        F.min(F.when(~F.col("linked"), F.col("distance"))).alias("nearest"),
-        F.ceil(F.sum(F.when(~F.col("linked"), F.col("size"))) / BLOCK).alias("probe_blocks"),
+    tied = placed.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+
+    placed = placed.select("region", "node", F.col("region").alias("part"), "size", "distance", "linked", (~F.col("linked")).alias("probe"))
+    open_regions = stored(_open(placed), "open-regions")
+    left = _within_reach(members, placed, open_regions, reach)
+    if open_regions.where("member_blocks > 1").isEmpty():
+        return tied.union(_compared(left, percent))
+    small, large = left.where("member_blocks = 1"), stored(left.where("member_blocks > 1"), "large-regions")
+    while not large.isEmpty():
+        links, parts = _split(large, percent)
+        tied = tied.union(links)
+        again = F.col("member_blocks").between(2, SPLIT * F.col("blocks_before"))
+        small, large = small.union(parts.where(~again).drop("blocks_before")), stored(parts.where(again).drop("blocks_before"), "large-regions")
+    return tied.union(_compared(small, percent))
+
+
+def _open(placed: DataFrame) -> DataFrame:
+    """Parts that still have documents to compare (``probe``), the range of their distances to the pivot, and the blocks that they fill."""
+    probed = {c: F.when(F.col("probe"), F.col(c)) for c in ("distance", "size")}
+    return placed.groupBy("part").agg(
+        F.min(probed["distance"]).alias("nearest"),
+        F.max(probed["distance"]).alias("furthest"),
+        F.ceil(F.sum(probed["size"]) / BLOCK).alias("probe_blocks"),
         F.ceil(F.sum("size") / BLOCK).alias("member_blocks"),
     ).where("nearest IS NOT NULL")
-    left = members.select("region", "node", "shingles").join(placed.select("node", "distance", "linked"), "node").join(open_regions, "region")
-    left = left.where(F.col("distance") >= F.col("nearest") - reach - 1e-9)
-    probes = left.where("NOT linked").select("region", _one_of("probe_blocks").alias("i"), _each_of("member_blocks").alias("j"), "node", "distance", "linked", "shingles", F.lit(True).alias("probe"))
+
+
+def _within_reach(members: DataFrame, placed: DataFrame, open_parts: DataFrame, reach: float) -> DataFrame:
+    """The members of each part that can be linked to one of its probes, with their shingles; each part is a region now."""
+    near = placed.join(open_parts, "part").where((F.col("distance") >= F.col("nearest") - reach - 1e-9) & (F.col("distance") <= F.col("furthest") + reach + 1e-9))
+    return members.select("region", "node", "shingles").join(near, ["region", "node"]).select(F.col("part").alias("region"), "node", "shingles", "distance", "linked", "probe", "probe_blocks", "member_blocks")
+
+
+def _split(large: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links to several pivots of each region, and the region's parts around these pivots.
+
+    ``linked`` members of a region are known to be in one class. Those that the
+    links to pivots connect with them join them, and are no longer compared.
+    """
+    reach = 1 - percent / 100
+    chosen = [F.max_by(F.struct("node", "shingles"), F.xxhash64("region", "node", F.lit(i))) for i in range(PIVOTS)]
+    pivots = stored(large.groupBy("region").agg(F.array(*chosen).alias("pivots"), F.first("member_blocks").alias("blocks_before")), "region-pivots")
+    measured = large.join(pivots, "region").select("region", "node", "linked", "probe", "blocks_before", "shingles", "pivots")
+    schema = "region long, node long, probe boolean, blocks_before long, size long, distances array<double>, near array<long>, tied int"
+    measured = stored(measured.mapInArrow(_pivot_distances(percent), schema), "pivot-distances")
+
+    def connected(found: Column, sets: Column) -> Column:
+        return F.aggregate(sets, found, lambda all, one: F.when(all.bitwiseAND(one) != 0, all.bitwiseOR(one)).otherwise(all))
+
+    ties = measured.groupBy("region").agg(F.collect_set("tied").alias("sets"))
+    ties = ties.select("region", F.aggregate(F.sequence(F.lit(0), F.lit(PIVOTS)), F.array_max("sets"), lambda found, _: connected(found, F.col("sets"))).alias("class"))
+    nearest = F.array_min("distances")
+    each = measured.join(ties, "region").select("*", (F.col("tied").bitwiseAND(F.col("class")) != 0).alias("linked"), nearest.alias("own"), (F.array_position("distances", nearest) - 1).alias("home"), F.posexplode("distances").alias("pivot", "distance"))
+    placed = each.where(F.col("distance") <= F.col("own") + 2 * reach + 1e-9).select(
+        "region", "node", F.xxhash64("region", "pivot").alias("part"), "size", "distance", "linked", (F.col("probe") & ~F.col("linked") & (F.col("pivot") == F.col("home"))).alias("probe")
+    )
+    before = pivots.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(PIVOTS - 1)), lambda i: F.xxhash64("region", i))).alias("region"), "blocks_before")
+    parts = _within_reach(large, placed, _open(placed), reach).join(before, "region")
+    return measured.select(F.col("node").alias("a"), F.explode("near").alias("b")), parts
+
+
+def _compared(left: DataFrame, percent: int) -> DataFrame:
+    """Links of the probes of each region to its members, block by block."""
+    probes = left.where("probe").select("region", _one_of("probe_blocks").alias("i"), _each_of("member_blocks").alias("j"), "node", "distance", "linked", "shingles", "probe")
     others = left.select("region", _each_of("probe_blocks").alias("i"), _one_of("member_blocks").alias("j"), "node", "distance", "linked", "shingles", F.lit(False).alias("probe"))
     # Rows come in dealt by region, which would keep all blocks of a region in one task.
-    found = probes.union(others).repartition("region", "i", "j").groupBy("region", "i", "j").applyInArrow(_compare(percent), "a long, b long")
-    return placed.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b")).union(found)
+    return probes.union(others).repartition("region", "i", "j").groupBy("region", "i", "j").applyInArrow(_compare(percent), "a long, b long")
 
 
 def _one_of(blocks: str) -> Column:
@@ -199,6 +263,31 @@ def _distances(percent: int):
     return run
 
 
+def _pivot_distances(percent: int):
+    """Each member's distances to its region's pivots, the pivots it is linked to (``near``), and these as bits of ``tied``.
+
+    The highest bit stands for the class of the members that are linked already.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, distances, near, tied = [], [], [], []
+            for own, linked, pivots in zip(*(batch.column(c).to_pylist() for c in ("shingles", "linked", "pivots")), strict=True):
+                own, sets = np.frombuffer(own, np.uint64), [np.frombuffer(p["shingles"], np.uint64) for p in pivots]
+                common, n = np.array([_holds(x, own).sum() for x in sets], np.int64), np.array([len(x) for x in sets], np.int64)
+                close = _near(common, n, len(own), percent)
+                sizes.append(len(own))
+                distances.append(1 - common / np.maximum(n + len(own) - common, 1))
+                near.append([p["node"] for p, c in zip(pivots, close, strict=True) if c])
+                tied.append(sum(1 << i for i in np.flatnonzero(close).tolist()) + (linked << PIVOTS))
+            yield pa.record_batch(
+                [*(batch.column(c) for c in ("region", "node", "probe", "blocks_before")), pa.array(sizes, pa.int64()), pa.array(distances, pa.list_(pa.float64())), pa.array(near, pa.list_(pa.int64())), pa.array(tied, pa.int32())],
+                names=["region", "node", "probe", "blocks_before", "size", "distances", "near", "tied"],
+            )
+
+    return run
+
+
 def _compare(percent: int):
     """Links of a block's probes to its other members, leaving out those that connect nothing new."""
     reach = 1 - percent / 100 + 1e-9

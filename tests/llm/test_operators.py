@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from shelfwise.llm import decontamination, hilbert_shards, license_scan
+from shelfwise.llm import decontamination, hilbert_shards, jaccard_join, license_scan
 from shelfwise.llm.decontamination import mark_benchmark_passages, words_of
 from shelfwise.llm.hilbert_shards import assign_shards, hilbert_index
 from shelfwise.llm.jaccard_join import drop_near_duplicates, near_duplicates
@@ -86,7 +86,8 @@ def test_repeated_passages(docs, texts, empty):
     assert drop_repeated_passages(empty).count() == 0
 
 
-def test_near_duplicates(docs, texts, empty):
+def near_classes(texts: list[tuple[int | None, str | None]]) -> tuple[list[set], list[int]]:
+    """The shingle set of each text, and a number for its class, by comparing all pairs."""
     sets = []
     for _, text in texts:
         words = (text or "").lower().split()
@@ -96,6 +97,11 @@ def test_near_duplicates(docs, texts, empty):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 group = [group[b] if g == group[a] else g for g in group]
+    return sets, group
+
+
+def test_near_duplicates(docs, texts, empty):
+    sets, group = near_classes(texts)
     names = {g: min((i for (i, _), h in zip(texts, group, strict=True) if h == g and i is not None), default=None) for g in group}
     want = Counter((i, len(s), names[g]) for (i, _), s, g in zip(texts, sets, group, strict=True))
     assert result(near_duplicates(docs, 4, 85), "doc_id", "n_shingles", "component_id") == want
@@ -105,6 +111,23 @@ def test_near_duplicates(docs, texts, empty):
     assert near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("block", [300, 2000, 9000])
+def test_large_regions_of_near_duplicates(spark, monkeypatch, block):
+    """Made-up copies of four related texts, changed in few to many places, so that chains of links cross the pivots' parts."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    pick, base = random.Random(5), prose(11, 120)
+    texts = []
+    for i in range(160):
+        words = [*base[: 60 + 15 * (i % 4)], *prose(20 + i % 4, 60 - 15 * (i % 4))]
+        for at in pick.sample(range(120), pick.randint(0, 5)):
+            words[at] = f"new{i}"
+        texts.append((i, " ".join(words)))
+    _, group = near_classes(texts)
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(4), 4, 85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: group.index(g) for i, g in enumerate(group)}
+    assert 4 < len(set(group)) < 120
+
+
 @pytest.mark.parametrize("size", [decontamination.SLICE, 100])
 def test_benchmark_passages(spark, docs, texts, empty, monkeypatch, size):
     monkeypatch.setattr(decontamination, "SLICE", size)
