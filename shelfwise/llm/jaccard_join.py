@@ -43,8 +43,8 @@ COUNTED = 0.3
 BLOCK = 250_000
 #: Pivots of a region that is larger.
 PIVOTS = 8
-#: A part that holds more than this share of its region's shingles isn't split again.
-SPLIT = 0.8
+#: A region is split if no part holds more than the first share of its shingles, and all parts together no more than the second.
+LARGEST_PART, ALL_PARTS = 0.5, 1.5
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -170,8 +170,8 @@ def _links(source: DataFrame, nodes: DataFrame, size: int, percent: int) -> Data
     while not large.isEmpty():
         links, parts = _split(large, percent)
         tied = tied.union(links)
-        again = F.col("member_blocks").between(2, SPLIT * F.col("blocks_before"))
-        small, large = small.union(parts.where(~again).drop("blocks_before")), stored(parts.where(again).drop("blocks_before"), "large-regions")
+        again = F.col("split") & (F.col("member_blocks") > 1)
+        small, large = small.union(parts.where(~again).drop("split")), stored(parts.where(again).drop("split"), "large-regions")
     return tied.union(_compared(small, percent))
 
 
@@ -193,30 +193,40 @@ def _within_reach(members: DataFrame, placed: DataFrame, open_parts: DataFrame,
 
 
 def _split(large: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links to several pivots of each region, and the region's parts around these pivots.
+    """Links to several pivots of each region, and the region's parts around these pivots, or the whole of it where parts would overlap too much (``split``: false).
 
     ``linked`` members of a region are known to be in one class. Those that the
     links to pivots connect with them join them, and are no longer compared.
     """
     reach = 1 - percent / 100
     chosen = [F.max_by(F.struct("node", "shingles"), F.xxhash64("region", "node", F.lit(i))) for i in range(PIVOTS)]
-    pivots = stored(large.groupBy("region").agg(F.array(*chosen).alias("pivots"), F.first("member_blocks").alias("blocks_before")), "region-pivots")
-    measured = large.join(pivots, "region").select("region", "node", "linked", "probe", "blocks_before", "shingles", "pivots")
-    schema = "region long, node long, probe boolean, blocks_before long, size long, distances array<double>, near array<long>, tied int"
+    pivots = stored(large.groupBy("region").agg(F.array(*chosen).alias("pivots")), "region-pivots")
+    measured = large.join(pivots, "region").select("region", "node", "linked", "probe", "shingles", "pivots")
+    schema = "region long, node long, probe boolean, size long, distances array<double>, near array<long>, tied int"
     measured = stored(measured.mapInArrow(_pivot_distances(percent), schema), "pivot-distances")
 
     def connected(found: Column, sets: Column) -> Column:
         return F.aggregate(sets, found, lambda all, one: F.when(all.bitwiseAND(one) != 0, all.bitwiseOR(one)).otherwise(all))
 
-    ties = measured.groupBy("region").agg(F.collect_set("tied").alias("sets"))
-    ties = ties.select("region", F.aggregate(F.sequence(F.lit(0), F.lit(PIVOTS)), F.array_max("sets"), lambda found, _: connected(found, F.col("sets"))).alias("class"))
     nearest = F.array_min("distances")
-    each = measured.join(ties, "region").select("*", (F.col("tied").bitwiseAND(F.col("class")) != 0).alias("linked"), nearest.alias("own"), (F.array_position("distances", nearest) - 1).alias("home"), F.posexplode("distances").alias("pivot", "distance"))
-    placed = each.where(F.col("distance") <= F.col("own") + 2 * reach + 1e-9).select(
-        "region", "node", F.xxhash64("region", "pivot").alias("part"), "size", "distance", "linked", (F.col("probe") & ~F.col("linked") & (F.col("pivot") == F.col("home"))).alias("probe")
+    parts = [F.sum(F.when(F.get("distances", F.lit(i)) <= nearest + 2 * reach + 1e-9, F.col("size")).otherwise(0)) for i in range(PIVOTS)]
+    split = (F.greatest(*parts) <= LARGEST_PART * F.sum("size")) & (sum(parts[1:], parts[0]) <= ALL_PARTS * F.sum("size"))
+    regions = measured.groupBy("region").agg(F.collect_set("tied").alias("sets"), split.alias("split"))
+    classes = F.aggregate(F.sequence(F.lit(0), F.lit(PIVOTS)), F.array_max("sets"), lambda found, _: connected(found, F.col("sets")))
+    regions = stored(regions.select("region", classes.alias("class"), "split"), "region-splits")
+
+    each = measured.join(regions, "region").select("*", (F.col("tied").bitwiseAND(F.col("class")) != 0).alias("linked"), nearest.alias("own"), (F.array_position("distances", nearest) - 1).alias("home"), F.posexplode("distances").alias("pivot", "distance"))
+    placed = each.where(F.when(F.col("split"), F.col("distance") <= F.col("own") + 2 * reach + 1e-9).otherwise(F.col("pivot") == 0)).select(
+        "region",
+        "node",
+        F.when(F.col("split"), F.xxhash64("region", "pivot")).otherwise(F.col("region")).alias("part"),
+        "size",
+        "distance",
+        "linked",
+        (F.col("probe") & ~F.col("linked") & (~F.col("split") | (F.col("pivot") == F.col("home")))).alias("probe"),
     )
-    before = pivots.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(PIVOTS - 1)), lambda i: F.xxhash64("region", i))).alias("region"), "blocks_before")
-    parts = _within_reach(large, placed, _open(placed), reach).join(before, "region")
+    whole = regions.where("NOT split").select("region", F.lit(False).alias("split"))
+    parts = _within_reach(large, placed, _open(placed), reach).join(whole, "region", "left").withColumn("split", F.coalesce("split", F.lit(True)))
     return measured.select(F.col("node").alias("a"), F.explode("near").alias("b")), parts
 
 
@@ -281,8 +291,8 @@ def _pivot_distances(percent: int):
                 near.append([p["node"] for p, c in zip(pivots, close, strict=True) if c])
                 tied.append(sum(1 << i for i in np.flatnonzero(close).tolist()) + (linked << PIVOTS))
             yield pa.record_batch(
-                [*(batch.column(c) for c in ("region", "node", "probe", "blocks_before")), pa.array(sizes, pa.int64()), pa.array(distances, pa.list_(pa.float64())), pa.array(near, pa.list_(pa.int64())), pa.array(tied, pa.int32())],
-                names=["region", "node", "probe", "blocks_before", "size", "distances", "near", "tied"],
+                [*(batch.column(c) for c in ("region", "node", "probe")), pa.array(sizes, pa.int64()), pa.array(distances, pa.list_(pa.float64())), pa.array(near, pa.list_(pa.int64())), pa.array(tied, pa.int32())],
+                names=["region", "node", "probe", "size", "distances", "near", "tied"],
             )
 
     return run
