@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import feed_date
@@ -79,18 +79,21 @@ def repeated_snapshots(feed: DataFrame) -> DataFrame:
     """Snapshots (Date, Store_ID, Product_ID as sent) received more than once.
 
     ``n_versions`` counts distinct contents among the copies, so 1 means
-    exact re-sends and more means corrections.
+    exact re-sends and more means corrections. Contents are compared only where
+    a key has several rows, which few have.
     """
+    key = ["Date", "Store_ID", "Product_ID"]
     content = F.struct(*[c for c in FEED_SCHEMA.fieldNames() if c != "received_at"])
     return (
-        feed.groupBy("Date", "Store_ID", "Product_ID")
+        feed.withColumn("key_rows", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+        .where("key_rows > 1")
+        .groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct(content).alias("n_versions"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )
-        .where(F.col("n_rows") > 1)
     )
 
 
