@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -58,16 +59,18 @@ def train_month_model(examples: DataFrame, trees: int = 20, seed: int = 7) -> Pi
     return Pipeline(stages=[assembler, boosted]).fit(train)
 
 
-def next_month_demand(feed: DataFrame, model_path: str, month: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+def next_month_demand(feed: DataFrame, model_path: str, month: dt.date = dt.date(2024, 12, 1), keep: Callable[[DataFrame, str], DataFrame] = lambda table, name: table) -> DataFrame:
     """Units that will be sold in ``month``, learned from earlier days only, for every level of the drill-down.
 
     The model is saved to ``model_path``. ``Level`` 0 is the whole chain, 1 a
     region, 2 a store, 3 its category and 4 its product; columns below a row's
     level are NULL. Pairs are forecast in hundredths of a unit, so every row is
-    the exact sum of those below it.
+    the exact sum of those below it. Training and forecasting read the same
+    examples; ``keep`` may write them, given with a name, and return them read
+    back, so that they are worked out only once.
     """
     tables = keyed_tables(feed)
-    examples = monthly_examples(tables["fact"], month)
+    examples = keep(monthly_examples(tables["fact"], month), "examples")
     current = F.col("at") == _month_number(F.lit(month))
     train_month_model(examples.where(~current)).write().save(model_path)
     scored = PipelineModel.load(model_path).transform(examples.where(current))
