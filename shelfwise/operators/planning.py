@@ -16,7 +16,7 @@ from shelfwise.functions import exact_ratio, feed_date, hundredths, month_start
 from shelfwise.functions.measures import exact_product
 from shelfwise.functions.sqltext import STAR_CTES, cents, label, parsed, ratio
 from shelfwise.operators.efficiency import EFFICIENT, INEFFICIENT, MODERATE, PERFORMANCE_FLAGS_SQL, performance_flags
-from shelfwise.operators.pairs import SR, daily_pair_grain, latest_key, latest_level, summarise_pairs
+from shelfwise.operators.pairs import SR, daily_pair_grain, latest_key, latest_level, store_code_state, summarise_pairs
 from shelfwise.operators.snapshots import UPSERT_LATEST_SNAPSHOTS_SQL
 from shelfwise.sources.model import StarModel
 
@@ -82,12 +82,7 @@ def replenishment_plan(model: StarModel, terms: DataFrame, lead_time_days: int =
     more. ``lead_time_days`` stands in where no positive lead time is agreed.
     Products without known terms stay in the plan, without supplier and cost.
     """
-    pairs = daily_pair_grain(model.fact).groupBy("Store_ID", "Product_ID").agg(
-        F.max(latest_key(F.col("day"), F.col("day_level_max"))).alias("latest"),
-        F.sum("day_sold").alias("sold"),
-        F.sum("day_forecast_c").alias("forecast_c"),
-        F.count(F.lit(1)).alias("days"),
-    )
+    pairs = store_code_state(model.fact)
     lead = F.when(F.col("lead_time_days") > 0, F.col("lead_time_days")).otherwise(F.lit(lead_time_days)).cast("int")
     demand = F.greatest(exact_product("sold", F.lit(100)), "forecast_c", F.lit(0).cast("decimal(38,0)"))
     needed = pairs.join(current_terms(model, terms), "Product_ID", "left").select(
