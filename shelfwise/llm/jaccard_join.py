@@ -2,11 +2,12 @@
 
 One minus the Jaccard similarity of two shingle sets is a metric. Unrelated
 texts all lie at distance one from each other, where no pivot tells them
-apart, so the space is first cut into *regions*. In one order of all shingles,
-two linked documents share one of the first few of each. With the rarest first,
-a document without a near duplicate has only shingles of its own there, and is
-done. The others form regions through the shingles they share. Inside a region
-distances differ, and pivots work:
+apart, so the space is first cut into *regions*. Linked sets differ in few
+elements. Cut into more parts than that by the elements' hashes, they have a
+part in common that is the same in both, element by element. Documents with an
+equal part form a region. A part holds several shingles and must hold no
+others, which unrelated documents hardly ever have in common, however many
+there are. Inside a region distances differ, and pivots work:
 
 1. The region's most central document is its pivot. Every document within the
    threshold of it is linked to it, and needs no comparison with others there.
@@ -32,10 +33,12 @@ from shelfwise.llm.components import components
 from shelfwise.llm.storage import stored
 from shelfwise.llm.words import run_hashes, text_key, word_hashes
 
-#: Part of all shingles, chosen by hash, whose frequencies are counted. Any part gives the same links.
-COUNTED = 0.3
+#: The numbers of differing elements that sets are cut for. Others are rounded up to the next.
+DIFFERENCES = np.unique(np.ceil(1.3 ** np.arange(120)).astype(np.int64))
 #: Shingles of one block of a region that a task holds in memory.
 BLOCK = 2_000_000
+_SIZE, _REST = np.uint64(56), np.uint64(8)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -53,11 +56,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     document that stands for its class.
     """
     source = docs.select("doc_id", text_key().alias("row_key"), F.col("text").cast("binary").alias("text"))
-    sets = stored(source.mapInArrow(_signatures(shingle, percent), "doc_id long, row_key long, n_shingles long, fingerprint binary, first array<long>"), "shingle-signatures")
+    sets = stored(source.mapInArrow(_signatures(shingle, percent), "doc_id long, row_key long, n_shingles long, fingerprint binary, parts array<long>"), "shingle-signatures")
 
     filled = sets.where("n_shingles > 0")
-    nodes = filled.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("head"), F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"))
-    nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "doc_id", F.col("head.row_key").alias("row_key"), "n_shingles", "first"), "shingle-sets")
+    nodes = filled.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("head"), F.first("n_shingles").alias("n_shingles"), F.first("parts").alias("parts"))
+    nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "doc_id", F.col("head.row_key").alias("row_key"), "n_shingles", "parts"), "shingle-sets")
 
     links = _links(source, nodes, shingle, percent)
     classes = nodes.select("node", "fingerprint", "doc_id", "row_key").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -93,40 +96,59 @@ def _shingles(text: bytes | None, size: int) -> np.ndarray:
 
 
 def _signatures(size: int, percent: int):
-    """Size and fingerprint of each document's set, and the shingles that may be among the first in order.
-
-    The order has the counted shingles first, by frequency, then the others by
-    hash. So these are all counted ones, and as many more as a prefix lacks.
-    """
-    counted = np.uint64(COUNTED * 2**64)
+    """Size and fingerprint of each document's set, and the hashes of its parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, firsts = [], [], []
+            sizes, prints, parts = [], [], []
             for text in batch.column("text").to_pylist():
                 found = np.unique(_shingles(text, size))
-                n = len(found)
-                sizes.append(n)
-                prints.append(xxhash.xxh3_128_digest(found.tobytes()) if n else None)
-                firsts.append(found[: max(np.searchsorted(found, counted), n + (-percent * n // 100) + 1)].view(np.int64) if n else [])
-            yield pa.record_batch([batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))], names=["doc_id", "row_key", "n_shingles", "fingerprint", "first"])
+                sizes.append(len(found))
+                prints.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
+                parts.append(_parts(found, percent).view(np.int64))
+            yield pa.record_batch([batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(parts, pa.list_(pa.int64()))], names=["doc_id", "row_key", "n_shingles", "fingerprint", "parts"])
 
     return run
 
 
-def _shared_prefixes(nodes: DataFrame, percent: int) -> DataFrame:
-    """For each node the shingles of its prefix that other nodes hold, and how much it shares with others (``share``).
+def _parts(found: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of parts of a sorted set. Any two linked sets that aren't equal have one in common.
 
-    Two sets that are similar enough share an element among the first
-    ``n - ceil(n * percent / 100) + 1`` of each.
+    Of linked sets, the smaller one's size ``m`` bounds the elements in which
+    they differ: ``m * (100 - percent) / percent``. Each set is cut for every
+    bound that it can have with another one. If at most ``d`` parts differ, one
+    of the ``d + 1`` largest of each set is the same in both.
     """
-    first = nodes.select("node", "n_shingles", F.size("first").alias("n_first"), F.explode("first").alias("shingle"))
-    common = stored(first.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "common-shingles")
-    met = first.join(common, "shingle").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("n_first").alias("n_first"), F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("met"))
-    prefix = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
-    own = F.col("n_first") - F.size("met")
-    met = met.select("node", (F.size("met") / F.col("n_first")).alias("share"), F.slice("met.shingle", F.lit(1), F.greatest(prefix - own, F.lit(0)).cast("int")).alias("shingles"))
-    return stored(met.where("size(shingles) > 0"), "shared-prefixes")
+    n = len(found)
+    low, high = ((100 - percent) * m // percent for m in (-(-percent * n // 100), n))
+    if not high:
+        return found[:0]
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(found, out=sums[1:])
+    first, last = DIFFERENCES.searchsorted((max(low, 1), high))
+    made = []
+    for differing in DIFFERENCES[first : last + 1].tolist():
+        for ends in _cuts(found, differing):
+            at = sums[ends]
+            # The size comes first in a part's hash, so the largest parts are the last in order.
+            parts = (np.minimum(ends[1:] - ends[:-1], 255).astype(np.uint64) << _SIZE) | ((at[1:] - at[:-1]) >> _REST)
+            parts.sort()
+            largest = parts[-differing - 1 :]
+            filled = largest[largest.searchsorted(1) :]
+            made.append((filled ^ np.uint64(differing)) * _ODD)
+            # Sets whose equal parts are all empty go on to the next cut, both of them.
+            if len(filled) > differing:
+                break
+    return np.concatenate(made)
+
+
+def _cuts(found: np.ndarray, differing: int) -> Iterator[np.ndarray]:
+    """Where the parts of a sorted set end, for finer and finer cuts; the last is into single elements."""
+    for count in (differing * 5 // 4 + 2, differing * 2 + 3, differing * 4 + 5):
+        ends = np.full(count + 1, len(found))
+        ends[:-1] = found.searchsorted(np.arange(count, dtype=np.uint64) * np.uint64(2**64 // count))
+        yield ends
+    yield np.arange(len(found) + 1)
 
 
 def _holds(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -139,12 +161,13 @@ def _holds(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
 def _links(source: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Enough links between nodes to give the classes that all links would."""
     reach = 1 - percent / 100
-    prefixes = _shared_prefixes(nodes, percent)
-    rare = prefixes.select("node", F.explode("shingles").alias("shingle"))
-    hubs = stored(rare.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other").drop("other"), "shared-shingles")
-    regions = components(rare.join(hubs, "shingle").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    parts = nodes.select("node", F.explode("parts").alias("part"))
+    hubs = stored(parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other").drop("other"), "shared-parts")
+    alike = stored(parts.join(hubs, "part").select("node", "hub"), "alike-in-part")
+    regions = components(alike.select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
-    wanted = nodes.select("node", "row_key").join(regions.withColumnRenamed("component", "region"), "node").join(prefixes.select("node", "share"), "node")
+    shared = alike.groupBy("node").agg(F.count("*").alias("n"))
+    wanted = nodes.select("node", "row_key", "n_shingles").join(regions.withColumnRenamed("component", "region"), "node").join(shared, "node").withColumn("share", F.col("n") / F.col("n_shingles"))
     members = stored(source.join(wanted, "row_key").select("region", "node", "share", "text").mapInArrow(_sets(size), "region long, node long, share double, shingles binary"), "region-members")
     pivots = stored(members.groupBy("region").agg(F.max_by(F.struct("node", "shingles"), F.struct("share", "node")).alias("pivot")), "region-pivots")
     placed = members.join(pivots, "region").select("region", "node", "shingles", F.col("pivot.node").alias("pivot"), F.col("pivot.shingles").alias("pivot_shingles"))

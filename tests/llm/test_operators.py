@@ -9,7 +9,9 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shelfwise.llm import decontamination, hilbert_shards, jaccard_join, license_scan
@@ -128,6 +130,33 @@ def test_large_regions_of_near_duplicates(spark, monkeypatch, block):
     assert 4 < len(set(group)) < 120
 
 
+def test_texts_with_a_common_line_are_not_compared(spark):
+    """Documents that share passages, but too few to be near duplicates, form no region; near duplicates among them are found."""
+    lines = [" ".join(prose(300 + i, 9)) for i in range(12)]
+    texts = [(i, " ".join([lines[i % 12], *(f"w{i}x{k}" for k in range(60)), lines[(i + 1) % 12]])) for i in range(150)]
+    texts += [(1000 + i, f"{text} more") for i, text in texts[:5]]
+    nodes = spark.createDataFrame([(i, jaccard_join._parts(np.unique(jaccard_join._shingles(text.encode(), 4)), 85).view(np.int64).tolist()) for i, text in texts], "node long, parts array<long>")
+    met = nodes.selectExpr("node", "explode(parts) AS part").groupBy("part").agg(F.collect_set("node").alias("nodes")).where("size(nodes) > 1")
+    assert {tuple(sorted(r.nodes)) for r in met.collect()} == {(i, 1000 + i) for i in range(5)}
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 4, 85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 1000 for i, _ in texts}
+
+
+@pytest.mark.parametrize("percent", [40, 70, 85, 95])
+def test_linked_sets_have_a_part_in_common(percent):
+    pick, linked = np.random.default_rng(3), 0
+    for size in [*range(1, 60), *range(60, 900, 40)] * 8:
+        one = np.unique(pick.integers(0, 2**64, size, np.uint64))
+        changed = pick.integers(0, 2**64, pick.integers(0, size // 8 + 2), np.uint64)
+        other = np.unique(np.concatenate([one[pick.random(len(one)) < pick.choice([0.7, 0.9, 0.95, 1])], changed]))
+        common = len(np.intersect1d(one, other))
+        union = len(one) + len(other) - common
+        if common < union and 100 * common >= percent * union:
+            linked += 1
+            assert len(np.intersect1d(jaccard_join._parts(one, percent), jaccard_join._parts(other, percent)))
+    assert linked > 20
+
+
 @pytest.mark.parametrize("size", [decontamination.SLICE, 100])
 def test_benchmark_passages(spark, docs, texts, empty, monkeypatch, size):
     monkeypatch.setattr(decontamination, "SLICE", size)
