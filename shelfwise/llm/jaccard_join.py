@@ -223,11 +223,15 @@ def _distances(percent: int):
 
 
 def _compare(percent: int):
-    """Links of a block's probes to its other members, leaving out those that connect nothing new."""
+    """Links of a block's probes to its other members, leaving out those that connect nothing new.
+
+    Only members that share one of a probe's rarest shingles are looked at, so
+    what many unrelated documents hold, such as a common line, costs nothing.
+    """
     reach = 1 - percent / 100 + 1e-9
 
     def run(table: pa.Table) -> pa.Table:
-        rows = table.sort_by("distance").to_pydict()
+        rows = table.to_pydict()
         sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
         probe, distance = np.array(rows["probe"], bool), np.array(rows["distance"])
         names, slot = np.unique(np.array(rows["node"], np.int64), return_inverse=True)
@@ -238,24 +242,62 @@ def _compare(percent: int):
         members = np.flatnonzero(~probe)
         links: list[tuple[int, int]] = []
         if len(members):
-            size = np.array([len(sets[m]) for m in members], np.int64)
-            ends = np.cumsum(size)
-            known, flat = np.unique(np.concatenate([sets[m] for m in members]), return_inverse=True)
-            held = np.zeros(len(known), np.int64)
+            block = _Block([sets[m] for m in members], percent)
             for p in np.flatnonzero(probe):
-                a, b = np.searchsorted(distance[members], (distance[p] - reach, distance[p] + reach))
-                others, own = slot[members[a:b]], group[slot[p]]
-                if (group[others] == own).all():
-                    continue
-                at = np.searchsorted(known, sets[p][_holds(known, sets[p])])
-                held[at] = 1
-                start = ends[a] - size[a]
-                common = np.add.reduceat(held[flat[start : ends[b - 1]]], ends[a:b] - size[a:b] - start)
-                held[at] = 0
-                for other in np.unique(group[others[_near(common, size[a:b], len(sets[p]), percent)]]):
-                    if other != own:
-                        links.append((int(names[slot[p]]), int(names[other])))
-                        group[group == other] = own
+                own = group[slot[p]]
+                found = block.candidates(sets[p])
+                found = found[(np.abs(distance[members[found]] - distance[p]) <= reach) & (group[slot[members[found]]] != own)]
+                for other in np.unique(group[slot[members[block.near(sets[p], found)]]]):
+                    links.append((int(names[slot[p]]), int(names[other])))
+                    group[group == other] = own
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
     return run
+
+
+class _Block:
+    """Sets that others are compared with, found by the rarest elements of each.
+
+    In one order of all elements, two linked sets of sizes ``n`` share one of
+    the first ``n - ceil(n * percent / 100) + 1`` of each.
+    """
+
+    def __init__(self, sets: list[np.ndarray], percent: int) -> None:
+        self.percent = percent
+        self.sizes = np.array([len(x) for x in sets], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.known, flat, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.rank = np.empty(len(count), np.int64)
+        self.rank[np.argsort(count, kind="stable")] = np.arange(len(count))
+        self.flat = self.rank[flat]
+        self.held = np.zeros(len(count), bool)
+        owner = np.repeat(np.arange(len(sets)), self.sizes)
+        order = np.lexsort((self.flat, owner))
+        first = order[np.arange(len(order)) - self.starts[owner] < self._prefix(self.sizes)[owner]]
+        first = first[np.argsort(self.flat[first], kind="stable")]
+        self.holders = owner[first]
+        self.ends = np.searchsorted(self.flat[first], np.arange(len(count) + 1))
+
+    def _prefix(self, size: np.ndarray | int) -> np.ndarray | int:
+        return size + (-self.percent * size // 100) + 1
+
+    def _ranks(self, x: np.ndarray) -> np.ndarray:
+        return self.rank[np.searchsorted(self.known, x[_holds(self.known, x)])]
+
+    def candidates(self, x: np.ndarray) -> np.ndarray:
+        """Numbers of the sets that may be linked with ``x``."""
+        ranks = np.sort(self._ranks(x))
+        # Elements that no set here holds are the rarest.
+        ranks = ranks[: max(0, self._prefix(len(x)) - (len(x) - len(ranks)))]
+        return np.unique(np.concatenate([self.holders[:0], *(self.holders[self.ends[r] : self.ends[r + 1]] for r in ranks)]))
+
+    def near(self, x: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """Those of the sets ``among`` that are linked with ``x``."""
+        if not len(among):
+            return among
+        ranks, sizes = self._ranks(x), self.sizes[among]
+        starts = np.cumsum(sizes) - sizes
+        self.held[ranks] = True
+        common = np.add.reduceat(self.held[self.flat[np.arange(sizes.sum()) + np.repeat(self.starts[among] - starts, sizes)]], starts, dtype=np.int64)
+        self.held[ranks] = False
+        return among[_near(common, sizes, len(x), self.percent)]

@@ -142,6 +142,16 @@ def test_texts_with_a_common_line_are_not_compared(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 1000 for i, _ in texts}
 
 
+def test_common_lines_make_no_candidates():
+    """Of sets that share a third of their elements, only the near copy of a set is looked at."""
+    shared = np.arange(20, dtype=np.uint64)
+    sets = [np.concatenate([shared, np.arange(100 * i, 100 * i + 40, dtype=np.uint64)]) for i in range(1, 50)]
+    block = jaccard_join._Block(sets, 85)
+    copy = np.sort(np.append(sets[7][:-1], np.uint64(10**6)))
+    assert block.candidates(copy).tolist() == [7]
+    assert block.near(copy, np.arange(len(sets))).tolist() == [7]
+
+
 @pytest.mark.parametrize("percent", [40, 70, 85, 95])
 def test_linked_sets_have_a_part_in_common(percent):
     pick, linked = np.random.default_rng(3), 0
