@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from itertools import product
 
+from pyspark.sql import functions as F
+
 from shelfwise.operators import slice_cards, slicing
+from shelfwise.operators.open_cards import range_totals, total_worth
 from shelfwise.plans import runs
 from shelfwise.sources.feed import history
 from shelfwise.sources.model import normalize
@@ -59,3 +63,21 @@ def test_drilldown_of_the_newest_filter(spark):
     assert {(r.Level, r.Product_ID, r.Total_Sales) for r in found} == {(0, None, 12), (1, None, 12), (2, None, 12), (3, None, 12), (4, "P2", 12)}
     everything = runs.newest_slice_drilldown(spark, write_tables(spark, feed_rows(FEED)))
     assert everything.where("Level = 0").first().Total_Sales == 18
+
+
+def test_range_totals_across_batches(spark):
+    """Made-up days of two pairs; each row comes to the task in a batch of its own, so pairs go on from batch to batch."""
+    days = [("S1", 1, 5, 2, 100), ("S1", 2, None, 40, None), ("S1", 9, 7, 1, 100), ("S2", 2, 3, None, None)]
+    rows = [(s, None, "P1", "Toys", Decimal("1.5"), 2 if s == "S1" else 1, at, level, sold, forecast) for s, at, level, sold, forecast in days]
+    schema = "Store_ID string, Store_Region_ID string, Product_ID string, Category string, Price decimal(28,13), labels long, at int, level int, sold long, forecast_c long"
+    ranges = spark.createDataFrame([(1, 9), (2, 2), (2, 8), (3, 8)], "first int, last int")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1")
+    try:
+        totals = range_totals(spark.createDataFrame(rows, schema), ranges, 3)
+        found = totals.groupBy("first", "last").agg(total_worth().alias("worth"), F.sum("alerts").alias("alerts")).collect()
+    finally:
+        spark.conf.set(key, before)
+    # From 1 to 9, S1 has 7 left and sold 43 in 3 days, under both of its labels; S2 has 3 left and no sales.
+    assert {(r["first"], r["last"]): (r.worth, r.alerts) for r in found} == {(1, 9): (Decimal("25.5"), 2), (2, 2): (Decimal("4.5"), 0), (2, 8): (Decimal("4.5"), 0)}
