Make all dashboard tables from sums of months (nightly_dashboard_update)

Symptom: each refresh of the dashboard read every snapshot about twenty times, and the nightly update refreshes it twice.
Evidence: 27,940,413 rows read for a feed of 0.7 million rows, with 203 exchanges and 328 hash aggregates in the plans.
Fix: stores, products and the facts summed by store, product and month are written once a refresh; the eight tables add these up.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3295 -> 1914 s, shuffle 10.97 -> 11.44 GB, spill 0.00 -> 0.00 GB, read 12.61 -> 5.30 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 15831 -> 11387 s, shuffle 67.84 -> 70.01 GB, spill 0.00 -> 0.00 GB, read 79.94 -> 33.57 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2833 -> 2544 s, shuffle 11.04 -> 11.53 GB, spill 0.00 -> 0.00 GB, read 11.68 -> 5.16 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions import feed_date, hundredths, store_region_label
+from shelfwise.functions import feed_date, hundredths, month_start, store_region_label
 from shelfwise.sources.model import StarModel
 
 SR = "Store_Region_ID"
@@ -32,6 +32,36 @@ def with_regions(df: DataFrame, store: DataFrame) -> DataFrame:
     return df.join(store, on="Store_ID", how="inner").withColumn(SR, store_region_label())
 
 
+def pair_months(fact: DataFrame) -> DataFrame:
+    """All facts, reduced to one row per (Store_ID, Product_ID) and calendar month.
+
+    ``Month`` is NULL for facts whose date doesn't parse. ``reported`` has a
+    bit for each day of the month, and ``latest`` is a ``latest_key``.
+    """
+    facts = fact.withColumn("day", feed_date("Date"))
+    return facts.groupBy("Store_ID", "Product_ID", month_start(F.col("day")).alias("Month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("Units_Sold").alias("sold"),
+        F.sum("Units_Ordered").alias("ordered"),
+        F.sum("Demand_Forecast").alias("forecast"),
+        F.sum("Inventory_Level").alias("level_sum"),
+        F.count("Inventory_Level").alias("levels"),
+        F.max(latest_key(F.col("day"), F.col("Inventory_Level"))).alias("latest"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("day"))).alias("reported"),
+    )
+
+
+def fact_sums(model: StarModel, *keys: str) -> DataFrame:
+    """Units ``sold``, ``level_sum`` and number of ``levels`` for each of ``keys``: Store_ID, Product_ID, both or none."""
+    if model.pair_months is not None:
+        return model.pair_months.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("sold", "level_sum", "levels")))
+    return model.fact.groupBy(*keys).agg(
+        F.sum("Units_Sold").alias("sold"),
+        F.sum("Inventory_Level").alias("level_sum"),
+        F.count("Inventory_Level").alias("levels"),
+    )
+
+
 def daily_pair_grain(fact: DataFrame) -> DataFrame:
     """Facts whose date parses, reduced to one row per (Store_ID, Product_ID, day).
 
@@ -96,13 +126,16 @@ def _state_columns(grouped: DataFrame) -> DataFrame:
     )
 
 
-def _pair_spans(fact: DataFrame) -> DataFrame:
-    """Facts whose date parses, reduced to one row per (Store_ID, Product_ID) and span of 64 days.
+def _pair_spans(model: StarModel) -> DataFrame:
+    """Facts whose date parses, reduced to one row per (Store_ID, Product_ID) and span of 64 days, or month if these are summed already.
 
     ``reported`` has a bit for each day of the span, so days stay distinct when
     spans of several stores are merged, and no row for each day has to move.
     """
-    day = feed_date("Date")
+    if model.pair_months is not None:
+        months = model.pair_months.where("Month IS NOT NULL").withColumnRenamed("Month", "span")
+        return months.withColumn("forecast_c", hundredths("forecast"))
+    fact, day = model.fact, feed_date("Date")
     facts = fact.select("Store_ID", "Product_ID", day.alias("day"), "Units_Sold", "Demand_Forecast", "Inventory_Level").where("day IS NOT NULL")
     number = F.unix_date("day")
     return facts.groupBy("Store_ID", "Product_ID", F.floor(number / 64).cast("int").alias("span")).agg(
@@ -127,9 +160,9 @@ def _code_states(spans: DataFrame) -> DataFrame:
     return spans.groupBy("Store_ID", "Product_ID").agg(*_merged(_days()))
 
 
-def store_code_state(fact: DataFrame) -> DataFrame:
+def store_code_state(model: StarModel) -> DataFrame:
     """The state of each (Store_ID, Product_ID), with the day and level of ``latest`` packed as in ``latest_key``."""
-    return _code_states(_pair_spans(fact))
+    return _code_states(_pair_spans(model))
 
 
 def label_sharing(store: DataFrame) -> DataFrame:
@@ -186,7 +219,7 @@ def pair_day_state(model: StarModel) -> DataFrame:
     labels = label_sharing(model.store)
     alone = labels.where(F.col("label_rows") == 1).select("Store_ID", SR)
     shared = labels.where(F.col("label_rows") > 1).select("Store_ID", SR)
-    spans = _pair_spans(model.fact)
+    spans = _pair_spans(model)
     per_code = _code_states(spans).join(alone, "Store_ID").drop("Store_ID")
     together = spans.join(shared, "Store_ID").groupBy(SR, "Product_ID", "span").agg(*_merged(F.bit_or("reported").alias("reported")))
     return _state_columns(per_code.unionByName(together.groupBy(SR, "Product_ID").agg(*_merged(_days()))))

@@ -82,7 +82,7 @@ def replenishment_plan(model: StarModel, terms: DataFrame, lead_time_days: int =
     more. ``lead_time_days`` stands in where no positive lead time is agreed.
     Products without known terms stay in the plan, without supplier and cost.
     """
-    pairs = store_code_state(model.fact)
+    pairs = store_code_state(model)
     lead = F.when(F.col("lead_time_days") > 0, F.col("lead_time_days")).otherwise(F.lit(lead_time_days)).cast("int")
     demand = F.greatest(exact_product("sold", F.lit(100)), "forecast_c", F.lit(0).cast("decimal(38,0)"))
     needed = pairs.join(current_terms(model, terms), "Product_ID", "left").select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from shelfwise.operators.efficiency import (
     WORST_INVENTORY_AGE_SQL,
 )
 from shelfwise.operators.movers import FAST_MOVERS_SQL, MOVER_COUNTS_SQL, SLOW_MOVERS_SQL
+from shelfwise.operators.pairs import pair_months
 from shelfwise.operators.replenishment import (
     LOW_INVENTORY_SQL,
     REORDER_POINTS_SQL,
@@ -107,6 +109,16 @@ def run_inventory_report(model: StarModel, path: str) -> DataFrame:
     return row_counts(model.fact.sparkSession, folders, label="query")
 
 
+def dashboard_model(model: StarModel, path: str) -> StarModel:
+    """``model`` with what all dashboard tables start from written once under ``path``, so that they don't each read every fact."""
+    return replace(
+        model,
+        store=written(model.store, f"{path}/store"),
+        product=written(model.product, f"{path}/product"),
+        pair_months=written(pair_months(model.fact), f"{path}/pair_months"),
+    )
+
+
 def refresh_dashboard(model: StarModel, root: str) -> DataFrame:
     """Rebuild the eight dashboard tables as one new version under ``root``.
 
@@ -118,7 +130,7 @@ def refresh_dashboard(model: StarModel, root: str) -> DataFrame:
     spark = model.fact.sparkSession
     version = uuid.uuid4().hex
     folder = f"{root.rstrip('/')}/{version}"
-    folders = _write_all(model, DASHBOARD_TABLES, folder)
+    folders = _write_all(dashboard_model(model, f"{root.rstrip('/')}/sums/{version}"), DASHBOARD_TABLES, folder)
     spark.createDataFrame([(version, folder)], "version string, folder string").selectExpr(
         "version", "folder", "current_timestamp() AS refreshed_at"
     ).write.mode("append").parquet(f"{root.rstrip('/')}/_refreshes")

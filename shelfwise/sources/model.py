@@ -30,12 +30,18 @@ TABLES = ("store", "product", "weather", "inventory_fact")
 
 @dataclass(frozen=True)
 class StarModel:
-    """The four tables every analytic reads. All are lazy DataFrames."""
+    """The four tables every analytic reads. All are lazy DataFrames.
+
+    ``pair_months`` holds the facts summed by ``operators.pairs.pair_months``,
+    if a job has written these sums for its reports. Reports that need no more
+    than sums then add them up and leave the facts unread.
+    """
 
     store: DataFrame
     product: DataFrame
     weather: DataFrame
     fact: DataFrame
+    pair_months: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {
