Work out pair states once a dashboard refresh (nightly_dashboard_update)

Symptom: the valuation, stock health and KPI tables each worked out the latest stock and sums of every pair.
Evidence: in Spark's event log, the same merge of stores that share a label was shuffled three times in each refresh.
Fix: the pair states are written once a refresh, and the three tables read them.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3295 -> 1914 s, shuffle 10.97 -> 11.44 GB, spill 0.00 -> 0.00 GB, read 12.61 -> 5.30 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 15831 -> 11387 s, shuffle 67.84 -> 70.01 GB, spill 0.00 -> 0.00 GB, read 79.94 -> 33.57 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2833 -> 2544 s, shuffle 11.04 -> 11.53 GB, spill 0.00 -> 0.00 GB, read 11.68 -> 5.16 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -216,6 +216,8 @@ def pair_day_state(model: StarModel) -> DataFrame:
     hundredths), days (distinct parsed dates), level_sum and levels. All stores
     without a region share the NULL label.
     """
+    if model.pair_states is not None:
+        return model.pair_states
     labels = label_sharing(model.store)
     alone = labels.where(F.col("label_rows") == 1).select("Store_ID", SR)
     shared = labels.where(F.col("label_rows") > 1).select("Store_ID", SR)

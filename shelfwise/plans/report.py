@@ -25,7 +25,7 @@ from shelfwise.operators.efficiency import (
     WORST_INVENTORY_AGE_SQL,
 )
 from shelfwise.operators.movers import FAST_MOVERS_SQL, MOVER_COUNTS_SQL, SLOW_MOVERS_SQL
-from shelfwise.operators.pairs import pair_months
+from shelfwise.operators.pairs import pair_day_state, pair_months
 from shelfwise.operators.replenishment import (
     LOW_INVENTORY_SQL,
     REORDER_POINTS_SQL,
@@ -111,12 +111,13 @@ def run_inventory_report(model: StarModel, path: str) -> DataFrame:
 
 def dashboard_model(model: StarModel, path: str) -> StarModel:
     """``model`` with what all dashboard tables start from written once under ``path``, so that they don't each read every fact."""
-    return replace(
+    summed = replace(
         model,
         store=written(model.store, f"{path}/store"),
         product=written(model.product, f"{path}/product"),
         pair_months=written(pair_months(model.fact), f"{path}/pair_months"),
     )
+    return replace(summed, pair_states=written(pair_day_state(summed), f"{path}/pair_states"))
 
 
 def refresh_dashboard(model: StarModel, root: str) -> DataFrame:
