@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import exact_product, exact_ratio, feed_date, hundredths, month_start
 from shelfwise.functions.sqltext import STAR_CTES, cents, label, parsed, ratio
-from shelfwise.operators.pairs import SR, label_sharing, pair_day_state, with_regions
+from shelfwise.operators.pairs import SR, fact_sums, label_sharing, pair_day_state, with_regions
 from shelfwise.operators.replenishment import PAIR_STATE_SQL
 from shelfwise.sources.model import StarModel
 
@@ -23,13 +23,8 @@ MODERATE = "Moderate"
 
 def _pair_sales_stock(model: StarModel) -> DataFrame:
     """Per pair (SR label, Product_ID): sold, level_sum and levels over all fact rows."""
-    per_store = model.fact.groupBy("Store_ID", "Product_ID").agg(
-        F.sum("Units_Sold").alias("sold"),
-        F.sum("Inventory_Level").alias("level_sum"),
-        F.count("Inventory_Level").alias("levels"),
-    )
     return (
-        with_regions(per_store, model.store)
+        with_regions(fact_sums(model, "Store_ID", "Product_ID"), model.store)
         .groupBy(SR, "Product_ID")
         .agg(
             F.sum("sold").alias("sold"),
@@ -50,12 +45,7 @@ def inventory_turnover(model: StarModel) -> DataFrame:
     Products that never reported a level are left out; zero average stock
     gives NULL.
     """
-    per_product = model.fact.groupBy("Product_ID").agg(
-        F.sum("Units_Sold").alias("sold"),
-        F.sum("Inventory_Level").alias("level_sum"),
-        F.count("Inventory_Level").alias("levels"),
-    )
-    return per_product.where(F.col("levels") > 0).select(
+    return fact_sums(model, "Product_ID").where(F.col("levels") > 0).select(
         "Product_ID",
         exact_ratio(exact_product("sold", "levels"), "level_sum", 5).alias("Inventory_Turnover_Rate"),
     )

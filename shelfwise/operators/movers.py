@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.sqltext import STAR_CTES, label
-from shelfwise.operators.pairs import SR, with_regions
+from shelfwise.operators.pairs import SR, fact_sums, with_regions
 from shelfwise.sources.model import StarModel
 
 
 def _store_product_sales(model: StarModel) -> DataFrame:
     """Units sold per (Store_ID, Region, Product_ID) with the SR label."""
-    sales = model.fact.groupBy("Store_ID", "Product_ID").agg(F.sum("Units_Sold").alias("Total_Sales"))
+    sales = fact_sums(model, "Store_ID", "Product_ID").select("Store_ID", "Product_ID", F.col("sold").alias("Total_Sales"))
     return with_regions(sales, model.store)
 
 
@@ -50,7 +50,7 @@ def mover_counts(model: StarModel, tiles: int = 5, fast_max: int = 1, slow_min:
     """
     if not 0 <= fast_max <= tiles or not 1 <= slow_min <= tiles + 1:
         raise ValueError(f"fast_max and slow_min must name tiles from 1 to {tiles}")
-    pairs = with_regions(model.fact.select("Store_ID", "Product_ID").distinct(), model.store)
+    pairs = with_regions(fact_sums(model, "Store_ID", "Product_ID").select("Store_ID", "Product_ID"), model.store)
     counts = pairs.select(SR, "Product_ID").distinct().groupBy(SR).agg(F.count(F.lit(1)).alias("n"))
 
     def first(k: int) -> Column:

@@ -46,19 +46,22 @@ def pair_months(fact: DataFrame) -> DataFrame:
         F.sum("Demand_Forecast").alias("forecast"),
         F.sum("Inventory_Level").alias("level_sum"),
         F.count("Inventory_Level").alias("levels"),
+        F.max("Inventory_Level").alias("level_max"),
         F.max(latest_key(F.col("day"), F.col("Inventory_Level"))).alias("latest"),
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("day"))).alias("reported"),
     )
 
 
 def fact_sums(model: StarModel, *keys: str) -> DataFrame:
-    """Units ``sold``, ``level_sum`` and number of ``levels`` for each of ``keys``: Store_ID, Product_ID, both or none."""
+    """Units ``sold``, and sum, number and highest of the levels, for each of ``keys``: Store_ID, Product_ID, both or none."""
     if model.pair_months is not None:
-        return model.pair_months.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("sold", "level_sum", "levels")))
+        sums = [F.sum(c).alias(c) for c in ("sold", "level_sum", "levels")]
+        return model.pair_months.groupBy(*keys).agg(*sums, F.max("level_max").alias("level_max"))
     return model.fact.groupBy(*keys).agg(
         F.sum("Units_Sold").alias("sold"),
         F.sum("Inventory_Level").alias("level_sum"),
         F.count("Inventory_Level").alias("levels"),
+        F.max("Inventory_Level").alias("level_max"),
     )
 
 

@@ -100,12 +100,21 @@ def _write_all(model: StarModel, reports: dict[str, Callable[[StarModel], DataFr
     return folders
 
 
+def report_model(model: StarModel, path: str) -> StarModel:
+    """``model`` with sums of its facts written once under ``path``, so that few of the twenty analytics read every fact."""
+    return replace(
+        model,
+        pair_months=written(pair_months(model.fact), f"{path}/pair_months"),
+        store_days=written(seasonality.store_day_totals(model), f"{path}/store_days"),
+    )
+
+
 def run_inventory_report(model: StarModel, path: str) -> DataFrame:
-    """Run the twenty analytics on ``model``, writing each under ``path``.
+    """Run the twenty analytics on ``model``, writing each under ``path``, and what they share under ``path/sums``.
 
     Returns (query, row_count) per report.
     """
-    folders = _write_all(model, INVENTORY_REPORTS, path)
+    folders = _write_all(report_model(model, f"{path.rstrip('/')}/sums"), INVENTORY_REPORTS, path)
     return row_counts(model.fact.sparkSession, folders, label="query")
 
 
