Read the snapshots once for each dashboard refresh (nightly_dashboard_update)

Symptom: each refresh read all snapshots three times: for the stores, for the products and for the sums of months.
Evidence: 6,608,444 rows read for a feed of 697,782 rows, 4.2 million of them in these six passes.
Fix: one pass finds stores, products and sums of months with grouping sets; the dashboard tables are made from its result as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3295 -> 1914 s, shuffle 10.97 -> 11.44 GB, spill 0.00 -> 0.00 GB, read 12.61 -> 5.30 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 15831 -> 11387 s, shuffle 67.84 -> 70.01 GB, spill 0.00 -> 0.00 GB, read 79.94 -> 33.57 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2833 -> 2544 s, shuffle 11.04 -> 11.53 GB, spill 0.00 -> 0.00 GB, read 11.68 -> 5.16 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -32,14 +32,23 @@ def with_regions(df: DataFrame, store: DataFrame) -> DataFrame:
     return df.join(store, on="Store_ID", how="inner").withColumn(SR, store_region_label())
 
 
-def pair_months(fact: DataFrame) -> DataFrame:
+def pair_months(fact: DataFrame, **dimensions: list[str]) -> DataFrame:
     """All facts, reduced to one row per (Store_ID, Product_ID) and calendar month.
 
     ``Month`` is NULL for facts whose date doesn't parse. ``reported`` has a
     bit for each day of the month, and ``latest`` is a ``latest_key``.
+
+    ``dimensions`` are further columns of ``fact``, by the name of the table
+    they make up. Their distinct rows are found in the same pass, and ``part``
+    then holds that name, or ``month``. Each needs a last column of its own.
     """
-    facts = fact.withColumn("day", feed_date("Date"))
-    return facts.groupBy("Store_ID", "Product_ID", month_start(F.col("day")).alias("Month")).agg(
+    facts = fact.withColumn("day", feed_date("Date")).withColumn("Month", month_start(F.col("day")))
+    parts = {"month": ["Store_ID", "Product_ID", "Month"]} | dimensions
+    columns = dict.fromkeys(c for part in parts.values() for c in part)
+    grouped = facts.groupingSets([*parts.values()], *columns) if dimensions else facts.groupBy(*columns)
+    names = [F.when(F.grouping(part[-1]) == 0, name) for name, part in parts.items()]
+    return grouped.agg(
+        *([F.coalesce(*names).alias("part")] if dimensions else []),
         F.count(F.lit(1)).alias("rows"),
         F.sum("Units_Sold").alias("sold"),
         F.sum("Units_Ordered").alias("ordered"),

@@ -52,6 +52,7 @@ from shelfwise.operators.seasonality import (
     TOP_PRODUCT_BY_MONTH_SQL,
 )
 from shelfwise.plans.load import row_counts, write_latest_snapshots, written
+from shelfwise.sources.feed import PRODUCT_SCHEMA, STORE_SCHEMA
 from shelfwise.sources.model import StarModel, normalize
 
 # The twenty analytics in report order, each with its default parameters.
@@ -124,11 +125,20 @@ def dashboard_model(model: StarModel, path: str) -> StarModel:
         model,
         store=written(model.store, f"{path}/store"),
         product=written(model.product, f"{path}/product"),
-        pair_months=written(pair_months(model.fact), f"{path}/pair_months"),
+        pair_months=written(pair_months(model.fact), f"{path}/pair_months") if model.pair_months is None else model.pair_months,
     )
     return replace(summed, pair_states=written(pair_day_state(summed), f"{path}/pair_states"))
 
 
+def snapshot_model(snapshots: DataFrame, path: str) -> StarModel:
+    """The star model of ``snapshots``, with its stores, products and sums of months found in one pass and written to ``path``."""
+    columns = {"store": STORE_SCHEMA.fieldNames(), "product": PRODUCT_SCHEMA.fieldNames()}
+    sums = written(pair_months(snapshots, **columns), path)
+    store, product = (sums.where(F.col("part") == name).select(*columns[name]) for name in columns)
+    months = sums.where(F.col("part") == "month").drop("part", "Region", "Category", "Price")
+    return replace(normalize(snapshots), store=store, product=product, pair_months=months)
+
+
 def refresh_dashboard(model: StarModel, root: str) -> DataFrame:
     """Rebuild the eight dashboard tables as one new version under ``root``.
 
@@ -169,10 +179,10 @@ def update_dashboard(current: DataFrame, increment: DataFrame, root: str) -> Dat
     snapshots = f"{root.rstrip('/')}/snapshots"
     # Written once, so that the eight tables don't each work it out again.
     current = written(current, f"{snapshots}/{uuid.uuid4().hex}")
-    refresh_dashboard(normalize(current), root)
+    refresh_dashboard(snapshot_model(current, f"{root.rstrip('/')}/sums/{uuid.uuid4().hex}"), root)
     before = current_dashboard_folder(spark, root)
     merged = write_latest_snapshots(current, increment, f"{snapshots}/{uuid.uuid4().hex}")
-    refresh_dashboard(normalize(merged), root)
+    refresh_dashboard(snapshot_model(merged, f"{root.rstrip('/')}/sums/{uuid.uuid4().hex}"), root)
     after = current_dashboard_folder(spark, root)
     return reduce(DataFrame.unionByName, (_changes(spark, name, f"{before}/{name}", f"{after}/{name}") for name in DASHBOARD_TABLES))
 
