Sum sales and stock of each pair once for all analytics (run_inventory_report)

Symptom: eleven of the twenty analytics each added up the same sums of months for every store and product.
Evidence: each of them read 55,831 rows of monthly sums to make at most 3,449 totals, and shuffled these again.
Fix: the totals by store and product are written once, and the analytics that need no months or days read them.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3570 -> 2327 s, shuffle 7.94 -> 7.74 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 3.31 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 19588 -> 13693 s, shuffle 54.07 -> 51.52 GB, spill 10.95 -> 11.86 GB, read 49.11 -> 20.44 GB, longest task 72 -> 66 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2649 -> 2392 s, shuffle 8.42 -> 8.22 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 3.30 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -63,9 +63,12 @@ def pair_months(fact: DataFrame, **dimensions: list[str]) -> DataFrame:
 
 def fact_sums(model: StarModel, *keys: str) -> DataFrame:
     """Units ``sold``, and sum, number and highest of the levels, for each of ``keys``: Store_ID, Product_ID, both or none."""
-    if model.pair_months is not None:
+    if model.pair_totals is not None and keys == ("Store_ID", "Product_ID"):
+        return model.pair_totals
+    summed = model.pair_months if model.pair_totals is None else model.pair_totals
+    if summed is not None:
         sums = [F.sum(c).alias(c) for c in ("sold", "level_sum", "levels")]
-        return model.pair_months.groupBy(*keys).agg(*sums, F.max("level_max").alias("level_max"))
+        return summed.groupBy(*keys).agg(*sums, F.max("level_max").alias("level_max"))
     return model.fact.groupBy(*keys).agg(
         F.sum("Units_Sold").alias("sold"),
         F.sum("Inventory_Level").alias("level_sum"),

@@ -25,7 +25,7 @@ from shelfwise.operators.efficiency import (
     WORST_INVENTORY_AGE_SQL,
 )
 from shelfwise.operators.movers import FAST_MOVERS_SQL, MOVER_COUNTS_SQL, SLOW_MOVERS_SQL
-from shelfwise.operators.pairs import pair_day_state, pair_months
+from shelfwise.operators.pairs import fact_sums, pair_day_state, pair_months
 from shelfwise.operators.replenishment import (
     LOW_INVENTORY_SQL,
     REORDER_POINTS_SQL,
@@ -103,11 +103,12 @@ def _write_all(model: StarModel, reports: dict[str, Callable[[StarModel], DataFr
 
 def report_model(model: StarModel, path: str) -> StarModel:
     """``model`` with sums of its facts written once under ``path``, so that few of the twenty analytics read every fact."""
-    return replace(
+    summed = replace(
         model,
         pair_months=written(pair_months(model.fact), f"{path}/pair_months"),
         store_days=written(seasonality.store_day_totals(model), f"{path}/store_days"),
     )
+    return replace(summed, pair_totals=written(fact_sums(summed, "Store_ID", "Product_ID"), f"{path}/pair_totals"))
 
 
 def run_inventory_report(model: StarModel, path: str) -> DataFrame:

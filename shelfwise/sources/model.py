@@ -34,8 +34,9 @@ class StarModel:
 
     ``pair_months`` holds the facts summed by ``operators.pairs.pair_months``,
     if a job has written these sums for its reports. Reports that need no more
-    than sums then add them up and leave the facts unread. ``pair_states``
-    holds the model's ``operators.pairs.pair_day_state`` in the same way, and
+    than sums then add them up and leave the facts unread. In the same way,
+    ``pair_totals`` holds the model's ``operators.pairs.fact_sums`` by store
+    and product, ``pair_states`` its ``operators.pairs.pair_day_state``, and
     ``store_days`` its ``operators.seasonality.store_day_totals``.
     """
 
@@ -44,6 +45,7 @@ class StarModel:
     weather: DataFrame
     fact: DataFrame
     pair_months: DataFrame | None = None
+    pair_totals: DataFrame | None = None
     pair_states: DataFrame | None = None
     store_days: DataFrame | None = None
 
